@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Standard FNV-1a 64-bit parameters.
 FNV64_OFFSET = 14695981039346656037
@@ -67,7 +68,7 @@ def fnv1a64_arrow(values: pa.Array) -> pa.Array:
     return pa.array(h.view(np.int64), type=pa.int64(), mask=mask.to_numpy(zero_copy_only=False))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def _fnv1a64_udf(values: pa.Array) -> pa.Array:
     return fnv1a64_arrow(values)
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyloom.schema import INT_FIELDS, RECORD_FIELDS
 
@@ -35,7 +36,10 @@ def varint(value: Column, max_bytes: int = 10) -> Column:
     parts = []
     for i in range(max_bytes):
         rest = F.shiftrightunsigned(x, 7 * i)
-        more = F.shiftrightunsigned(x, 7 * (i + 1)) != F.lit(0)
+        # Shift counts wrap at 64 on the JVM, so the last possible byte never continues.
+        more = (
+            F.shiftrightunsigned(x, 7 * (i + 1)) != F.lit(0) if 7 * (i + 1) < 64 else F.lit(False)
+        )
         group = rest.bitwiseAND(F.lit(127)) + F.when(more, F.lit(128)).otherwise(F.lit(0))
         piece = _byte_hex(group)
         parts.append(piece if i == 0 else F.when(rest != F.lit(0), piece).otherwise(F.lit("")))
@@ -164,10 +168,13 @@ DECODED_TYPE = pa.struct(
     + [pa.field(f, pa.int32() if f in INT_FIELDS else pa.string()) for f in RECORD_FIELDS]
     + [pa.field("unknown_fields", pa.bool_())]
 )
-DECODED_DDL = (
-    "struct<ok:boolean,"
-    + ",".join(f"{f}:{'int' if f in INT_FIELDS else 'string'}" for f in RECORD_FIELDS)
-    + ",unknown_fields:boolean>"
+DECODED_SPARK_TYPE = T.StructType(
+    [T.StructField("ok", T.BooleanType())]
+    + [
+        T.StructField(f, T.IntegerType() if f in INT_FIELDS else T.StringType())
+        for f in RECORD_FIELDS
+    ]
+    + [T.StructField("unknown_fields", T.BooleanType())]
 )
 
 
@@ -194,7 +201,7 @@ def decode_arrow(payloads: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(arrays, fields=list(DECODED_TYPE))
 
 
-@F.arrow_udf(DECODED_DDL)
+@F.arrow_udf(DECODED_SPARK_TYPE)
 def _decode_udf(payloads: pa.Array) -> pa.Array:
     return decode_arrow(payloads)
 

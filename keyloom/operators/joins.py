@@ -17,3 +17,10 @@ def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     """
     n = side.limit(max_rows + 1).count()
     return F.broadcast(side) if n <= max_rows else side
+
+
+def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a single-row DataFrame to every row of ``df``."""
+    return df.withColumn("_one", F.lit(1)).join(
+        F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one"
+    ).drop("_one")

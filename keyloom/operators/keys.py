@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.operators.joins import attach_scalar
 from keyloom.operators.scan import exclusive_prefix
 
 
@@ -39,10 +40,7 @@ def top_keys_by_versions(versions: DataFrame, k: int = 10) -> DataFrame:
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("versions").desc(), F.col("org").asc()))
     )
-    # ``total`` is a single row; joining on a constant attaches it to the k rows.
-    return ranked.withColumn("_one", F.lit(1)).join(
-        F.broadcast(total.withColumn("_one", F.lit(1))), "_one"
-    ).select(
+    return attach_scalar(ranked, total).select(
         F.col("rank").cast("int"),
         "org",
         "versions",

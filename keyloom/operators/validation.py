@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyloom.operators.joins import bounded_broadcast
 from keyloom.schema import DOMAINS
@@ -104,7 +105,7 @@ def fold_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip().casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_udf(values: pd.Series) -> pd.Series:
     return values.map(fold_text)
 
