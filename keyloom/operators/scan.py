@@ -99,3 +99,24 @@ def previous_in_group(
         prev[c].alias(prefix + c) for c in payload
     ]
     return joined.select(*df.columns, *cols)
+
+
+def ordinal(df: DataFrame, order: Sequence, out: str = "position") -> DataFrame:
+    """Add ``out``: the 0-based position of each row in the global ``order``.
+
+    A range-partitioned sort orders the rows; ids assigned after the sort grow
+    with partition and row, so per-partition row counts (one small row per
+    partition) give every partition its starting offset.  No task ever sees more
+    than its own sorted range.  ``order`` must be unique per row.
+    """
+    ids = df.orderBy(*order).withColumn("_oid", F.monotonically_increasing_id())
+    ids = ids.withColumn("_opart", F.shiftright(F.col("_oid"), 33)).withColumn(
+        "_orow", F.col("_oid").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    counts = ids.groupBy("_opart").agg(F.count(F.lit(1)).alias("_on"))
+    w = Window.orderBy("_opart").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_opart", F.coalesce(F.sum("_on").over(w), F.lit(0)).alias("_ooff"))
+    joined = ids.join(F.broadcast(offsets), "_opart")
+    return joined.withColumn(out, (F.col("_ooff") + F.col("_orow")).cast("long")).drop(
+        "_oid", "_opart", "_orow", "_ooff"
+    )
