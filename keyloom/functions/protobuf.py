@@ -57,7 +57,11 @@ def int_field(field_number: int, value: Column) -> Column:
 
 
 def length_delimited(field_number: int, data: Column, keep_empty: bool = False) -> Column:
-    """Tag, length and bytes of a binary value; empty bytes for an empty value."""
+    """Tag, length and bytes of a binary value; empty bytes for an empty value.
+
+    ``data`` appears several times in the result, so pass a column reference (or a
+    cheap expression) rather than a large computed expression.
+    """
     encoded = F.concat(_tag(field_number, WIRE_BYTES), varint(F.octet_length(data), 5), data)
     if keep_empty:
         return encoded
@@ -85,11 +89,10 @@ def list_element(payload: Column) -> Column:
 
 def map_entry(key: Column, payload: Column) -> Column:
     """One ``OrgMap`` entry: field 1 wrapping (key = 1, value = 2)."""
-    entry = F.concat(
-        length_delimited(1, F.encode(key, "UTF-8"), keep_empty=True),
-        length_delimited(2, payload, keep_empty=True),
-    )
-    return length_delimited(1, entry, keep_empty=True)
+    key_part = length_delimited(1, F.encode(key, "UTF-8"), keep_empty=True)
+    value_part = length_delimited(2, payload, keep_empty=True)
+    entry_size = F.octet_length(key_part) + F.octet_length(value_part)
+    return F.concat(_tag(1, WIRE_BYTES), varint(entry_size, 5), key_part, value_part)
 
 
 class MalformedMessage(ValueError):
