@@ -101,15 +101,19 @@ def previous_in_group(
     return joined.select(*df.columns, *cols)
 
 
-def ordinal(df: DataFrame, order: Sequence, out: str = "position") -> DataFrame:
+def ordinal(df: DataFrame, order: Sequence, out: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row in the global ``order``.
 
-    A range-partitioned sort orders the rows; ids assigned after the sort grow
-    with partition and row, so per-partition row counts (one small row per
-    partition) give every partition its starting offset.  No task ever sees more
-    than its own sorted range.  ``order`` must be unique per row.
+    Rows are range-partitioned on ``order`` into a fixed number of partitions and
+    sorted inside each; ids assigned after the sort grow with partition and row,
+    so per-partition row counts (one small row per partition) give every
+    partition its starting offset.  The partition count is explicit so adaptive
+    execution never re-plans it: both uses of the ids see the same partitions.
+    No task ever sees more than its own sorted range.  ``order`` must be unique.
     """
-    ids = df.orderBy(*order).withColumn("_oid", F.monotonically_increasing_id())
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ids = ranged.withColumn("_oid", F.monotonically_increasing_id())
     ids = ids.withColumn("_opart", F.shiftright(F.col("_oid"), 33)).withColumn(
         "_orow", F.col("_oid").bitwiseAND(F.lit((1 << 33) - 1))
     )

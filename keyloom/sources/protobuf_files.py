@@ -15,7 +15,7 @@ from keyloom.sinks import binary_parts
 ROWS_PER_PART = 1_000_000
 
 
-def write_list(records: DataFrame, path: str, parts: int | None = None) -> None:
+def write_list(records: DataFrame, path: str, parts: int | None = None) -> list:
     """Write records (nine fields + position) as an ``OrgList`` split over ordered parts.
 
     Each part is a contiguous range of positions, so reading parts in name order
@@ -24,23 +24,23 @@ def write_list(records: DataFrame, path: str, parts: int | None = None) -> None:
     encoded = records.select("position", encode_record().alias("_p"))
     elements = encoded.select("position", list_element(F.col("_p")).alias("data"))
     ranged = elements.repartitionByRange(*([parts] if parts else []), "position").sortWithinPartitions("position")
-    binary_parts.write_parts(ranged, path)
+    return binary_parts.write_parts(ranged, path)
 
 
-def write_map(keyed: DataFrame, path: str, parts: int | None = None) -> None:
+def write_map(keyed: DataFrame, path: str, parts: int | None = None) -> list:
     """Write one record per key as an ``OrgMap``; each key lands in exactly one part."""
     encoded = keyed.select("org", encode_record().alias("_p"))
     entries = encoded.select("org", map_entry(F.col("org"), F.col("_p")).alias("data"))
     ranged = entries.repartitionByRange(*([parts] if parts else []), "org").sortWithinPartitions("org")
-    binary_parts.write_parts(ranged, path)
+    return binary_parts.write_parts(ranged, path)
 
 
-def write_shard_files(records: DataFrame, path: str, n: int = 32) -> None:
+def write_shard_files(records: DataFrame, path: str, n: int = 32) -> list:
     """Write ``Org<n>.pro`` for every shard, empty shards included, records in seq order."""
     encoded = records.select("shard", "seq", encode_record().alias("_p"))
     elements = encoded.select("shard", "seq", list_element(F.col("_p")).alias("data"))
     routed = elements.repartitionById(n, F.col("shard")).sortWithinPartitions("seq")
-    binary_parts.write_parts(routed, path, pattern="Org{part}.pro")
+    return binary_parts.write_parts(routed, path, pattern="Org{part}.pro")
 
 
 ELEMENT_SCHEMA = T.StructType(
