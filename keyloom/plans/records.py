@@ -125,3 +125,24 @@ def record_sample(
         float(1 << 53)
     )
     return latest.where(u < F.lit(fraction))
+
+
+def org_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that likely denote one organization: shared host, name or case-folded key."""
+    from keyloom.operators.entities import entity_clusters
+
+    return entity_clusters(rec.latest_by_key(_changes(spark, tables_dir)))
+
+
+def out_of_order_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelope files that arrived after files that follow them in name order."""
+    from keyloom.operators.arrivals import overtaken_files
+
+    return overtaken_files(read_table(spark, tables_dir, "feed_docs").select("file_name", "arrived_at"))
+
+
+OUT_OF_ORDER_FILES_SQL = """
+SELECT a.file_name, a.arrived_at, count(*) AS overtaken_by
+FROM feed_docs a JOIN feed_docs b ON b.file_name > a.file_name AND b.arrived_at < a.arrived_at
+GROUP BY a.file_name, a.arrived_at
+"""
