@@ -101,26 +101,26 @@ def previous_in_group(
     return joined.select(*df.columns, *cols)
 
 
-def ordinal(df: DataFrame, order: Sequence, out: str = "position", partitions: int | None = None) -> DataFrame:
+def ordinal(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
     """Add ``out``: the 0-based position of each row in the global ``order``.
 
-    Rows are range-partitioned on ``order`` into a fixed number of partitions and
-    sorted inside each; ids assigned after the sort grow with partition and row,
-    so per-partition row counts (one small row per partition) give every
-    partition its starting offset.  The partition count is explicit so adaptive
-    execution never re-plans it: both uses of the ids see the same partitions.
-    No task ever sees more than its own sorted range.  ``order`` must be unique.
+    ``order`` is one unique integer column, or a group column followed by an
+    integer column in [0, 2^32) that is unique within the group (a file and a
+    position in it).  Groups are ranked over their distinct values (one row per
+    group), each row gets the integer (group rank, position), and a bucketed
+    running count turns that into a position.  Everything is derived from
+    values, so every evaluation gives the same answer.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ids = ranged.withColumn("_oid", F.monotonically_increasing_id())
-    ids = ids.withColumn("_opart", F.shiftright(F.col("_oid"), 33)).withColumn(
-        "_orow", F.col("_oid").bitwiseAND(F.lit((1 << 33) - 1))
+    order = list(order)
+    if len(order) == 1:
+        return exclusive_prefix(df, order[0], F.lit(1).cast("long"), "sum", out)
+    if len(order) != 2:
+        raise ValueError("order is one integer column or (group, integer)")
+    group, pos = order
+    ranks = df.select(group).distinct().withColumn(
+        "_og", F.row_number().over(Window.orderBy(group)).cast("long") - 1
     )
-    counts = ids.groupBy("_opart").agg(F.count(F.lit(1)).alias("_on"))
-    w = Window.orderBy("_opart").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_opart", F.coalesce(F.sum("_on").over(w), F.lit(0)).alias("_ooff"))
-    joined = ids.join(F.broadcast(offsets), "_opart")
-    return joined.withColumn(out, (F.col("_ooff") + F.col("_orow")).cast("long")).drop(
-        "_oid", "_opart", "_orow", "_ooff"
+    keyed = df.join(ranks, group).withColumn(
+        "_ok", F.shiftleft(F.col("_og"), 32) + F.col(pos).cast("long")
     )
+    return exclusive_prefix(keyed, "_ok", F.lit(1).cast("long"), "sum", out).drop("_og", "_ok")

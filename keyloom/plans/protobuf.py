@@ -138,7 +138,7 @@ def layout_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     list_path = scratch_path(spark, "layout_list")
     map_path = scratch_path(spark, "layout_map")
     shard_root = scratch_path(spark, "layout_shards")
-    pf.write_list(ordinal(latest, ["org"], out="position"), list_path)
+    pf.write_list(batch_ops.arrival_rank(latest).withColumnRenamed("_rank", "position"), list_path)
     pf.write_map(latest, map_path)
     build_keyed_table(spark, tables_dir, shard_root)
     layouts = {
