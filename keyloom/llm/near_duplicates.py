@@ -7,11 +7,11 @@ probability Jaccard similarity of their sets.  Arrivals later than all registers
 cannot matter, so a run stops early.
 
 Bands of registers put similar texts into shared buckets.  Texts with the same words are
-one node throughout, so copies never multiply.  In small buckets all texts are compared.
-In larger ones some texts lead: all others are compared with them, and those like no
-leader elect new ones, four times as many each round, until every text has led or is like
-one that has.  The similarity of each candidate pair is computed exactly from all runs.
-Linked texts form classes.
+one node throughout, so copies never multiply.  In each bucket one text leads and all
+others are compared with it.  Texts that are then in no leader's class elect new leaders,
+more in each round, who are compared with every member of other classes, until each class
+in each bucket has had a leader.  A group of near copies so costs comparisons in proportion
+to its size.  The similarity of each candidate pair is computed exactly from all runs.
 
 Words ignore the case of A to Z.  A text of fewer than five words is one run.  A null,
 empty or blank text is like no other.
@@ -139,7 +139,7 @@ _similarity.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
 
 
 def similar_pairs(nodes: DataFrame, path: str, similarity: float = SIMILARITY) -> DataFrame:
-    """(a, b) of digests with a similarity of at least ``similarity``; see the module's text.
+    """(a, b) of digests with a similarity of at least ``similarity`` that link all classes.
 
     ``nodes`` has one row per digest with its bands and runs.
     """
@@ -147,47 +147,53 @@ def similar_pairs(nodes: DataFrame, path: str, similarity: float = SIMILARITY) -
     measure = F.arrow_udf(_similarity, "double")
     bucket = nodes.select("digest", F.explode("bands").alias("bucket"))
     shared = bucket.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    bucket.join(shared.select("bucket"), "bucket").write.parquet(f"{path}/members")
-    members = spark.read.parquet(f"{path}/members")
-    nodes.select("digest", "runs").join(members.select("digest").distinct(), "digest", "left_semi").write.parquet(f"{path}/runs")
+    bucket.join(shared, "bucket").write.parquet(f"{path}/buckets")
+    members = spark.read.parquet(f"{path}/buckets")
+    # An original meets more texts than its variants meet among themselves, so it leads first.
+    met = members.groupBy("digest").agg(F.struct(-F.sum("size"), F.col("digest")).alias("rank"))
+    nodes.select("digest", "runs").join(met, "digest").write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
-    chance = (F.xxhash64("digest") / 2.0**64) + 0.5
+    members.join(runs.select("digest", "rank"), "digest").write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members").withColumn("component", F.col("digest"))
     waiting, leaders, turn = members, 1, 0
+    chance = (F.xxhash64("digest") / 2.0**64) + 0.5
     while not waiting.isEmpty():
-        groups = waiting.groupBy("bucket").agg(F.count("*").alias("left"), F.min(F.struct(F.xxhash64("digest"), "digest")).digest.alias("first"))
-        lead = waiting.join(groups, "bucket").where(
-            (F.col("left") <= SMALL_BUCKET) | (F.col("digest") == F.col("first")) | (chance < (leaders - 1) / F.col("left"))
-        )
-        lead = lead.select("bucket", F.col("digest").alias("leader"))
-        lead.write.parquet(f"{path}/lead-{turn}")
-        lead = spark.read.parquet(f"{path}/lead-{turn}")
-        meetings = members.join(lead, "bucket").where("digest != leader")
+        groups = waiting.groupBy("bucket").agg(F.count("*").alias("left"), F.min("rank").alias("first"))
+        leads = F.col("rank") == F.col("first")
+        if turn:
+            leads |= (F.col("left") <= SMALL_BUCKET) | (chance < leaders / F.col("left"))
+        waiting.join(groups, "bucket").where(leads).select(
+            "bucket", F.col("digest").alias("leader"), F.col("component").alias("led")
+        ).write.parquet(f"{path}/leaders/turn={turn}")
+        lead = spark.read.parquet(f"{path}/leaders/turn={turn}")
+        meetings = members.join(lead, "bucket").where("component != led")
         pairs = meetings.select(F.least("digest", "leader").alias("a"), F.greatest("digest", "leader").alias("b")).distinct()
-        compared = (
-            pairs.join(runs.select(F.col("digest").alias("a"), F.col("runs").alias("x")), "a")
-            .join(runs.select(F.col("digest").alias("b"), F.col("runs").alias("y")), "b")
-            .select("a", "b", measure("x", "y").alias("similarity"))
-            .where(F.col("similarity") >= similarity)
+        pairs.join(runs.select(F.col("digest").alias("a"), F.col("runs").alias("x")), "a").join(
+            runs.select(F.col("digest").alias("b"), F.col("runs").alias("y")), "b"
+        ).select("a", "b", measure("x", "y").alias("similarity")).where(F.col("similarity") >= similarity).write.parquet(
+            f"{path}/links/turn={turn}"
+        )
+        components = connected_components(spark.read.parquet(f"{path}/links"), "a", "b").withColumnRenamed("node", "digest")
+        members = members.drop("component").join(components, "digest", "left").withColumn(
+            "component", F.coalesce("component", "digest")
         )
-        compared.write.parquet(f"{path}/links/turn={turn}")
-        links = spark.read.parquet(f"{path}/links/turn={turn}")
-        both = links.select(F.col("a").alias("digest"), F.col("b").alias("leader")).union(links.select("b", "a"))
-        # Small groups have led as a whole; the rest waits unless it led or is like a leader.
-        large = waiting.join(groups.where(F.col("left") > SMALL_BUCKET).select("bucket"), "bucket")
-        settled = lead.select("bucket", F.col("leader").alias("digest")).union(lead.join(both, "leader").select("bucket", "digest"))
-        large.join(settled, ["bucket", "digest"], "left_anti").write.parquet(f"{path}/waiting-{turn}")
+        # Two texts of a bucket have met; in others, classes without a leader so far go on.
+        led = spark.read.parquet(f"{path}/leaders").select("bucket", F.col("leader").alias("digest"))
+        members.write.parquet(f"{path}/members-{turn}")
+        members = spark.read.parquet(f"{path}/members-{turn}")
+        settled = members.join(led, ["bucket", "digest"], "left_semi").select("bucket", "component").distinct()
+        members.where("size > 2").join(settled, ["bucket", "component"], "left_anti").write.parquet(f"{path}/waiting-{turn}")
         waiting = spark.read.parquet(f"{path}/waiting-{turn}")
-        leaders, turn = leaders * 4, turn + 1
+        leaders, turn = leaders * 10, turn + 1
     if not turn:
         return nodes.select(F.col("digest").alias("a"), F.col("digest").alias("b")).limit(0)
     return spark.read.parquet(f"{path}/links").select("a", "b").distinct()
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: key, row, class_id, class_size, links.
+    """One row per document: key, row, class_id, class_size.
 
-    ``class_id`` is the smallest key of the class, ``links`` the number of other texts that
-    are similar to this one, and ``row`` a hash of key and text.
+    ``class_id`` is the smallest key of the class and ``row`` a hash of key and text.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "near-duplicates")
@@ -203,20 +209,17 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity
     repeated = known.groupBy("digest", "row").count().where("count > 1").select("digest").distinct()
     once = nodes.join(repeated, "digest", "left_anti").union(nodes.join(repeated, "digest", "left_semi").dropDuplicates(["digest"]))
     pairs = similar_pairs(once, path, similarity)
-    links = pairs.select(F.explode(F.array("a", "b")).alias("digest")).groupBy("digest").agg(F.count("*").alias("links"))
     components = connected_components(pairs, "a", "b").withColumnRenamed("node", "digest")
-    linked = first.join(components, "digest", "left").join(links, "digest", "left").withColumn(
+    linked = first.join(components, "digest", "left").withColumn(
         "component", F.coalesce("component", "digest")
     )
     groups = linked.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = linked.join(groups, "component").select("digest", "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
-    one = F.lit(1).cast("long")
+    named = linked.join(groups, "component").select("digest", "class_id", "class_size")
     return rows.select("key", "row", "digest").join(named, "digest", "left").select(
         "key",
         "row",
         F.when(F.col("digest").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("class_size", one).alias("class_size"),
-        F.coalesce("links", F.lit(0).cast("long")).alias("links"),
+        F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size"),
     )
 
 

@@ -134,9 +134,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's class of near copies and its number of similar texts."""
+    """Every document's class of near copies."""
     found = near_duplicates.classes(read_table(spark, tables_dir, "documents"))
-    return found.select(F.col("key").alias("doc_id"), "class_id", "class_size", "links")
+    return found.select(F.col("key").alias("doc_id"), "class_id", "class_size")
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
