@@ -37,7 +37,6 @@ BANDS = 20
 BAND_REGISTERS = 5
 SMALL_BUCKET = 12
 ROWS_AT_ONCE = 250
-SKETCH = "struct<digest:binary,bands:array<bigint>,runs:binary>"
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,24 +75,28 @@ def signatures(owner: np.ndarray, runs: np.ndarray, weights: np.ndarray, texts:
     return holder.reshape(texts, registers)
 
 
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "replace").lower().split()
+
+
+def digest_of(words: list[bytes]) -> bytes:
+    return blake2b(b" ".join(words), digest_size=16).digest()
+
+
 def sketches(texts: list[str | None]) -> list[dict | None]:
-    """Digest of the words, band keys, and all runs as sorted 32-bit numbers."""
+    """Digest of the words and band keys of each text, None for a text without words."""
     out: list[dict | None] = [None] * len(texts)
     at, owner, runs, weights = [], [], [], []
     for i, text in enumerate(texts):
-        words = (text or "").encode("utf-8", "replace").lower().split()
+        words = words_of(text)
         if not words:
             continue
-        every = runs_of(words)
-        different, counts = np.unique(every, return_counts=True)
+        different, counts = np.unique(runs_of(words), return_counts=True)
         owner.append(np.full(len(different), len(at), dtype=np.int64))
         runs.append(different)
         weights.append(counts.astype(np.float64))
         at.append(i)
-        out[i] = {
-            "digest": blake2b(b" ".join(words), digest_size=16).digest(),
-            "runs": np.sort((every >> np.uint64(32)).astype("<u4")).tobytes(),
-        }
+        out[i] = {"digest": digest_of(words)}
     if at:
         registers = signatures(np.concatenate(owner), np.concatenate(runs), np.concatenate(weights), len(at), BANDS * BAND_REGISTERS)
         bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(at), 1))
@@ -104,13 +107,26 @@ def sketches(texts: list[str | None]) -> list[dict | None]:
     return out
 
 
-def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    kind = pa.struct([("digest", pa.binary()), ("bands", pa.list_(pa.int64())), ("runs", pa.binary())])
-    for batch in batches:
-        parts = [
-            pa.array(sketches(batch.slice(i, ROWS_AT_ONCE).to_pylist()), kind) for i in range(0, len(batch), ROWS_AT_ONCE)
-        ]
-        yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+def all_runs(texts: list[str | None]) -> list[dict | None]:
+    """Digest of the words and all runs of each text, as sorted 32-bit numbers."""
+    return [
+        {"digest": digest_of(w), "runs": np.sort((runs_of(w) >> np.uint64(32)).astype("<u4")).tobytes()} if w else None
+        for w in map(words_of, texts)
+    ]
+
+
+def _column(of_texts, field: tuple, sql: str):
+    """Column function that applies ``of_texts`` to a few hundred texts at a time."""
+    kind = pa.struct([("digest", pa.binary()), field])
+
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            starts = range(0, len(batch), ROWS_AT_ONCE)
+            parts = [pa.array(of_texts(batch.slice(i, ROWS_AT_ONCE).to_pylist()), kind) for i in starts]
+            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    convert.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(convert, sql)
 
 
 def probability_jaccard(a: bytes, b: bytes) -> float:
@@ -134,14 +150,14 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([probability_jaccard(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
 
-_sketch.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
 _similarity.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
 
 
-def similar_pairs(nodes: DataFrame, path: str, similarity: float = SIMILARITY) -> DataFrame:
+def similar_pairs(nodes: DataFrame, texts: DataFrame, path: str, similarity: float = SIMILARITY) -> DataFrame:
     """(a, b) of digests with a similarity of at least ``similarity`` that link all classes.
 
-    ``nodes`` has one row per digest with its bands and runs.
+    ``nodes`` has one row per digest with its bands; ``texts`` is one column of all texts,
+    whose runs are kept only where a digest shares a bucket.
     """
     spark = nodes.sparkSession
     measure = F.arrow_udf(_similarity, "double")
@@ -151,7 +167,9 @@ def similar_pairs(nodes: DataFrame, path: str, similarity: float = SIMILARITY) -
     members = spark.read.parquet(f"{path}/buckets")
     # An original meets more texts than its variants meet among themselves, so it leads first.
     met = members.groupBy("digest").agg(F.struct(-F.sum("size"), F.col("digest")).alias("rank"))
-    nodes.select("digest", "runs").join(met, "digest").write.parquet(f"{path}/runs")
+    runs = _column(all_runs, ("runs", pa.binary()), "struct<digest:binary,runs:binary>")(texts[0])
+    known = texts.select(runs.alias("s")).select("s.*").where("digest is not null")
+    known.groupBy("digest").agg(F.first("runs").alias("runs")).join(met, "digest").write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
     members.join(runs.select("digest", "rank"), "digest").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members").withColumn("component", F.col("digest"))
@@ -197,20 +215,19 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "near-duplicates")
-    sketch = F.arrow_udf(_sketch, SKETCH)(F.col(text))
+    sketch = _column(sketches, ("bands", pa.list_(pa.int64())), "struct<digest:binary,bands:array<bigint>>")(F.col(text))
     docs.select(F.col(key).alias("key"), row_hash(key, text).alias("row"), sketch.alias("s")).select(
         "key", "row", "s.*"
     ).write.parquet(f"{path}/sketches")
     rows = spark.read.parquet(f"{path}/sketches")
-    known = rows.where("digest is not null")
-    # All rows of a digest hold the same bands and runs; the first row of each is its node.
-    first = known.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"), F.min("row").alias("row"))
-    nodes = known.join(first.select("digest", "row"), ["digest", "row"]).select("digest", "bands", "runs")
-    repeated = known.groupBy("digest", "row").count().where("count > 1").select("digest").distinct()
-    once = nodes.join(repeated, "digest", "left_anti").union(nodes.join(repeated, "digest", "left_semi").dropDuplicates(["digest"]))
-    pairs = similar_pairs(once, path, similarity)
+    by_digest = rows.where("digest is not null").groupBy("digest")
+    by_digest.agg(F.min("key").alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")).write.parquet(
+        f"{path}/nodes"
+    )
+    first = spark.read.parquet(f"{path}/nodes")
+    pairs = similar_pairs(first.select("digest", "bands"), docs.select(text), path, similarity)
     components = connected_components(pairs, "a", "b").withColumnRenamed("node", "digest")
-    linked = first.join(components, "digest", "left").withColumn(
+    linked = first.drop("bands").join(components, "digest", "left").withColumn(
         "component", F.coalesce("component", "digest")
     )
     groups = linked.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size"))

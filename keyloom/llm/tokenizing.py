@@ -17,8 +17,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-# Pieces kept per level of a worker's cache; about 60 MB a level.
-CACHED_PIECES = 250_000
+# Pieces kept per level of a worker's cache; about 40 MB a level.
+CACHED_PIECES = 180_000
 # Rows converted to Python strings at once.
 ROWS_AT_ONCE = 500
 
