@@ -73,9 +73,9 @@ def parse_envelope(body: str) -> tuple[str | None, list[dict]]:
     if not isinstance(doc, _Obj):
         return "shape", []
     members = dict(doc)
-    elements = members.get("org")
-    if elements is None:
+    if "org" not in members:
         return None, []
+    elements = members["org"]
     if not isinstance(elements, list) or isinstance(elements, _Obj):
         return "shape", []
     try:

@@ -3,8 +3,8 @@
 Each key picks one block of 32,768 bits with one hash and sets ``hashes`` bits in
 it with double hashing.  Blocks are built with ``bitmap_construct_agg`` (partial
 aggregation per task), so the filter is a table of (block, bitmap) that probes
-join on the block id: the filter never has to fit on one machine, and small
-filters are broadcast after a size check.  A key that was added always answers
+join on the block id: the filter never has to fit on one machine, and Spark
+broadcasts a small one.  A key that was added always answers
 true; other keys answer true with a small false-positive rate.
 """
 
@@ -15,8 +15,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.joins import bounded_broadcast
-
 BLOCK_BITS = 32768
 
 
@@ -25,8 +23,10 @@ def _positions(key: Column, blocks: int, hashes: int) -> tuple[Column, Column]:
     h2 = F.xxhash64(key, F.lit("bits"))
     block = F.pmod(h1, F.lit(blocks).cast("long"))
     step = F.shiftrightunsigned(h2, 32).bitwiseOR(F.lit(1).cast("long"))
+    # 48 bits of the start leave room for all steps in a bigint.
+    start = h2.bitwiseAND(F.lit((1 << 48) - 1))
     bits = F.array(
-        *[F.pmod(h2 + F.lit(i).cast("long") * step, F.lit(BLOCK_BITS).cast("long")) for i in range(hashes)]
+        *[F.pmod(start + F.lit(i).cast("long") * step, F.lit(BLOCK_BITS).cast("long")) for i in range(hashes)]
     )
     return block, bits
 
@@ -51,7 +51,7 @@ def might_contain(probes: DataFrame, bloom: DataFrame, blocks: int, hashes: int
     """Add ``maybe``: the filter's answer for the probe's ``org``."""
     block, bits = _positions(F.col("org"), blocks, hashes)
     staged = probes.withColumn("_block", block).withColumn("_bits", bits)
-    side = bounded_broadcast(bloom.withColumnRenamed("block", "_block"), max_rows=4096)
+    side = bloom.withColumnRenamed("block", "_block")
     joined = staged.join(side, "_block", "left")
     maybe = F.when(F.col("bitmap").isNull(), F.lit(False)).otherwise(
         F.forall("_bits", lambda b: _bit_set(F.col("bitmap"), b))

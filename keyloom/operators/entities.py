@@ -3,9 +3,8 @@
 Keys link through shared attributes: a web host, a normalized name, or the key
 folded to lower case.  Each key is joined to its attribute nodes only (a star
 per attribute), never to the other keys sharing it, so a popular host costs one
-edge per key rather than all pairs.  Connected components come from iterated
-minimum-label propagation (key -> attribute -> key) until no label changes; the
-label lineage is cut with ``checkpoint()`` every round.
+edge per key rather than all pairs.  The clusters are the connected components of
+keys and attributes.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyloom.operators.components import connected_components
 from keyloom.operators.keys import ascii_fold
 
 _SPACES = re.compile(r"\s+")
@@ -59,24 +59,13 @@ def attribute_edges(keyed: DataFrame) -> DataFrame:
     return edges.where(F.col("attr").isNotNull()).distinct()
 
 
-def connected_keys(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_keys(edges: DataFrame) -> DataFrame:
     """(org, cluster): the smallest key of each key's connected component."""
-    labels = edges.select("org").distinct().withColumn("label", F.col("org"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        by_attr = edges.join(labels, "org").groupBy("attr").agg(F.min("label").alias("alabel"))
-        proposed = edges.join(by_attr, "attr").groupBy("org").agg(F.min("alabel").alias("cand"))
-        updated = labels.join(proposed, "org", "left").select(
-            "org",
-            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_moved"),
-        )
-        updated = updated.checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    return labels.withColumnRenamed("label", "cluster")
+    links = edges.select(F.concat(F.lit("o:"), "org").alias("org"), "attr")
+    found = connected_components(links, "org", "attr")
+    keys = found.where(F.startswith("node", F.lit("o:"))).select(F.substr("node", F.lit(3)).alias("org"), "component")
+    smallest = keys.groupBy("component").agg(F.min("org").alias("cluster"))
+    return keys.join(smallest, "component").select("org", "cluster")
 
 
 def entity_clusters(keyed: DataFrame) -> DataFrame:

@@ -1,23 +1,10 @@
-"""Join helpers: broadcast a side only after its size has been checked."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be shipped to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``side`` for broadcast if it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on large
-    inputs; beyond the bound the side is left to a shuffled join.
-    """
-    n = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if n <= max_rows else side
-
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a single-row DataFrame to every row of ``df``."""

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.fnv import DEFAULT_SHARDS, shard_for_key
-from keyloom.operators.joins import bounded_broadcast
 from keyloom.operators.records import latest_by_key, merge_latest
 from keyloom.operators.sharding import with_shard
 from keyloom.sinks import versioned
@@ -50,20 +49,22 @@ def write_sharded(
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
-    written = {
-        r["shard"] for r in spark.read.parquet(path).select("shard").distinct().collect()
-    }
-    keep = dict(keep or {})
-    data_schema = rows.drop("shard").schema
-    for s in range(n):
-        if s not in written and s not in keep:
-            spark.createDataFrame([], data_schema).coalesce(1).write.parquet(_shard_folder(path, s))
-    folders = {str(s): keep.get(s, _shard_folder(path, s)) for s in range(n)}
-    props = {"shards": n, "shard_folders": folders}
+    props = {"shards": n, "shard_folders": _folders(rows, root, version, n, keep or {})}
     versioned.commit(spark, root, path, version, props)
     return {"version": version, "path": path, **props}
 
 
+def _folders(rows: DataFrame, root: str, version: str, n: int, keep: dict) -> dict[str, str]:
+    """The folder of every shard of a written version; shards without rows share an empty one."""
+    spark = rows.sparkSession
+    path = f"{root}/version={version}"
+    written = {r["shard"] for r in spark.read.schema("shard int").parquet(path).distinct().collect()}
+    empty = _shard_folder(f"{root}/empty={version}", 0)
+    if any(s not in written and s not in keep for s in range(n)):
+        spark.createDataFrame([], rows.drop("shard").schema).coalesce(1).write.parquet(empty)
+    return {str(s): keep.get(s) or (_shard_folder(path, s) if s in written else empty) for s in range(n)}
+
+
 def read_shards(spark: SparkSession, root: str, shards: Iterable[int] | None = None) -> DataFrame:
     """Rows of the chosen shards (all when None) of the current version.
 
@@ -79,12 +80,13 @@ def read_shards(spark: SparkSession, root: str, shards: Iterable[int] | None = N
     for s in chosen:
         folder = meta["shard_folders"][str(s)]
         base = folder.rsplit("/shard=", 1)[0]
-        by_base.setdefault(base, []).append(folder)
+        if folder not in by_base.setdefault(base, []):
+            by_base[base].append(folder)
     parts = [
         spark.read.option("basePath", base).parquet(*folders) for base, folders in sorted(by_base.items())
     ]
     if not parts:
-        return spark.read.parquet(meta["path"]).where(F.lit(False))
+        return read_shards(spark, root, [0]).where(F.lit(False))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -120,8 +122,7 @@ def key_ranked_write(keyed: DataFrame, root: str, n: int = DEFAULT_SHARDS, max_r
     ordered.write.mode("errorifexists").partitionBy("shard").option(
         "maxRecordsPerFile", max_records_per_file
     ).parquet(path)
-    folders = {str(s): _shard_folder(path, s) for s in range(n)}
-    props = {"shards": n, "shard_folders": folders, "sorted_by": "org"}
+    props = {"shards": n, "shard_folders": _folders(keyed, root, version, n, {}), "sorted_by": "org"}
     versioned.commit(spark, root, path, version, props)
     return {"version": version, "path": path, **props}
 
@@ -143,15 +144,19 @@ def key_ranks(spark: SparkSession, root: str) -> DataFrame:
 
     w = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("shard", "_file", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    ranked = rows.join(bounded_broadcast(offsets), ["shard", "_file"])
+    ranked = rows.join(offsets, ["shard", "_file"])
     return ranked.select("shard", (F.col("_off") + F.col("_row")).cast("long").alias("rank"), "org")
 
 
-def reshard(spark: SparkSession, root: str, new_root: str, n: int) -> DataFrame:
-    """Rewrite the current table under ``n`` shards at ``new_root``; returns key moves."""
+def reshard(spark: SparkSession, root: str, n: int) -> DataFrame:
+    """Replace the table by one of ``n`` shards; returns key moves.
+
+    The old version's files stay until they are vacuumed, so readers and the returned
+    rows are not disturbed.
+    """
     current = read_shards(spark, root)
     moved = with_shard(current.withColumnRenamed("shard", "old_shard"), n)
-    write_sharded(moved.drop("old_shard"), new_root, n)
+    write_sharded(moved.drop("old_shard"), root, n)
     return moved.select("org", "old_shard", F.col("shard").alias("new_shard"))
 
 
@@ -165,6 +170,8 @@ def refresh_shards(spark: SparkSession, root: str, load: DataFrame) -> dict:
     n = int(meta["shards"])
     load = with_shard(load.withColumn("org", F.coalesce(F.col("org"), F.lit(""))), n)
     touched = sorted(r["shard"] for r in load.select("shard").distinct().collect())
+    if not touched:
+        return meta
     existing = read_shards(spark, root, touched).drop("shard")
     merged = with_shard(merge_latest(existing, load.drop("shard")), n)
     keep = {s: meta["shard_folders"][str(s)] for s in range(n) if s not in touched}

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyloom.operators.joins import bounded_broadcast
 from keyloom.schema import DOMAINS
 
 # (domain, value) rows of records, one per record and domain.
@@ -42,10 +41,8 @@ def validation_flags(records: DataFrame, domain_lists: DataFrame) -> DataFrame:
     out = records
     for domain, column in DOMAINS:
         flag = "ctry_ok" if domain == "Ctry" else "ind_ok"
-        side = bounded_broadcast(
-            listed(domain_lists, domain).select(
-                F.col("value").alias(f"_{flag}_v"), F.lit(True).alias(f"_{flag}")
-            )
+        side = listed(domain_lists, domain).select(
+            F.col("value").alias(f"_{flag}_v"), F.lit(True).alias(f"_{flag}")
         )
         out = out.join(side, out[column] == side[f"_{flag}_v"], "left")
         out = out.withColumn(flag, F.col(f"_{flag}").isNotNull()).drop(
@@ -74,7 +71,7 @@ def validation_summary(records: DataFrame, domain_lists: DataFrame) -> DataFrame
 
 def unknown_domain_values(records: DataFrame, domain_lists: DataFrame) -> DataFrame:
     """Values used by records but not listed for their domain, with record counts."""
-    lists = bounded_broadcast(domain_lists.select("domain", "value").distinct())
+    lists = domain_lists.select("domain", "value").distinct()
     return domain_counts(records).join(lists, ["domain", "value"], "left_anti")
 
 
@@ -126,6 +123,6 @@ def domain_value_repair(records: DataFrame, domain_lists: DataFrame) -> DataFram
         .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("_b"))
         .select("domain", "_fold", F.col("_b.value").alias("suggestion"))
     )
-    return unknown.join(bounded_broadcast(best), ["domain", "_fold"], "left").select(
+    return unknown.join(best, ["domain", "_fold"], "left").select(
         "domain", "value", "n", "suggestion"
     )

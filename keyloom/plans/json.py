@@ -124,8 +124,9 @@ def list_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each saved validation-list file differs from the previous good one."""
     docs = read_table(spark, tables_dir, "list_docs")
     parsed = env.parse_lists(docs)
-    good = parsed.where(F.col("fault").isNull()).select("list_id").distinct()
-    order = good.join(docs.select("list_id", "saved_at"), "list_id")
+    # A document without entries is good, too, though it has no parsed rows.
+    faulty = parsed.where(F.col("fault").isNotNull()).select("list_id")
+    order = docs.select("list_id", "saved_at").distinct().join(faulty, "list_id", "left_anti")
     w = Window.orderBy("saved_at", "list_id")
     chain = order.select("list_id", F.lag("list_id").over(w).alias("prev_list_id")).where(
         F.col("prev_list_id").isNotNull()

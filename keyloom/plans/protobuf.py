@@ -123,9 +123,10 @@ def csv_to_proto_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV exports typed and written, in input order, as a protobuf list; read back."""
     from keyloom.plans.csv import typed
 
-    records, _ = typed(spark, tables_dir)
+    records, rejects = typed(spark, tables_dir)
     ordered = ordinal(records, ["file_name", "record_no"], out="position")
     path = scratch_path(spark, "csv_proto_list")
+    rejects.write.parquet(f"{path}-rejects")
     pf.write_list(ordered, path)
     return decoded(read_list(spark, path)).select("position", *RECORD_FIELDS)
 

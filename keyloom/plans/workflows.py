@@ -26,9 +26,13 @@ def _accepted_in_order(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 
 def csv_to_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV exports parsed and written as the 32-shard record table, replacing it; read back."""
+    """CSV exports parsed and written as the 32-shard record table, replacing it; read back.
+
+    Rejected files are listed in ``rejects`` beside the table.
+    """
     root = scratch_path(spark, "csv_shards")
-    records, _ = _accepted_in_order(spark, tables_dir)
+    records, rejects = _accepted_in_order(spark, tables_dir)
+    rejects.write.parquet(f"{root}/rejects")
     tbl.write_sharded(with_shard(records), root)
     return tbl.read_shards(spark, root).select(*RECORD_FIELDS, "shard", "seq")
 

@@ -7,6 +7,7 @@ session and only creates a local one when the session has none (tests, laptops).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,10 +32,12 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a local one only if unset."""
+    """The session's checkpoint folder; a local session without one gets a temporary folder."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="keyloom-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
