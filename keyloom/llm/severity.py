@@ -33,7 +33,7 @@ LEAST_Z = 5.0
 PENALTY = 3e-5
 STEPS = 1_500
 STEM_LENGTHS = (5, 7)
-ROWS_AT_ONCE = 500
+ROWS_AT_ONCE = 200
 _words = re.compile(r"[^\W\d_]+").findall
 
 
@@ -47,12 +47,13 @@ def marks(text: str | None) -> set[str]:
     return words | stems
 
 
-def _words_column(text: str) -> Column:
-    def words(texts: pa.Array) -> pa.Array:
-        return pa.array([list(marks(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
-
-    words.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(words, "array<string>")(F.col(text))
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(label, marks) from (label, text), in small batches since a text has many marks."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(i, ROWS_AT_ONCE)
+            words = pa.array([list(marks(t)) for t in part.column(1).to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), words], names=["_toxic", "_words"])
 
 
 @dataclass
@@ -121,8 +122,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     known = labels.where(F.col(key).isNotNull() & F.col(toxic).isNotNull()).select(key, F.col(toxic).alias("_toxic"))
     sample = known.groupBy(key).agg(F.max("_toxic").alias("_toxic")).orderBy(F.xxhash64(key), key).limit(MOST_LABELLED)
     path = scratch_path(docs.sparkSession, "labelled-words")
-    docs.select(key, text).join(F.broadcast(sample), key).select(
-        "_toxic", _words_column(text).alias("_words")
+    docs.select(key, text).join(F.broadcast(sample), key).select("_toxic", text).mapInArrow(
+        _marked, "_toxic long, _words array<string>"
     ).write.parquet(path)
     texts = docs.sparkSession.read.parquet(path)
     totals = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum("_toxic"), F.lit(0)).alias("toxic")).first()

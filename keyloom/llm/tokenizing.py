@@ -8,6 +8,7 @@ up in a bounded cache and passes only new ones to the tokenizers library.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import types
@@ -17,8 +18,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-# Pieces kept per level of a worker's cache; about 40 MB a level.
-CACHED_PIECES = 180_000
+# Pieces kept per level of a worker's cache; about 35 MB a level.
+CACHED_PIECES = 150_000
 # Rows converted to Python strings at once.
 ROWS_AT_ONCE = 500
 
@@ -40,6 +41,8 @@ class PieceEncoder:
     """
 
     def __init__(self, definition: str, capacity: int = CACHED_PIECES):
+        # Spark runs a task per core; more threads in each would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
@@ -51,8 +54,8 @@ class PieceEncoder:
         self.cut = re.compile(r"\s*[^\W_]+(?=[\s.,!#$%&*]|\Z)|\s*\S+|\s+").findall
 
     def _encode_pieces(self, new: list[str]) -> None:
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
+        for i in range(0, len(new), 2_000):
+            part = new[i : i + 2_000]
             for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.pieces[piece] = _little_endian(e.ids)
 
