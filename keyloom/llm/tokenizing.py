@@ -1,9 +1,10 @@
 """Token ids of whole texts, with each distinct word encoded once per worker.
 
-Both byte-level and word-end BPE files cut a text before every run of white space
-and between a word and the punctuation after it, whatever stands around the cut.
-A text's ids are therefore the ids of its pieces in order, so a worker looks pieces
-up in a bounded cache and passes only new ones to the tokenizers library.
+Both byte-level and word-end BPE files cut a text before a blank that a word follows,
+whatever stands around the cut.  A text's ids are therefore the ids of its words in order:
+Arrow numbers the distinct words of many texts at once, only new ones are encoded by the
+tokenizers library, and Arrow puts the ids together.  Texts with other white space at the
+start of a word are encoded whole.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ import types
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-# Pieces kept per level of a worker's cache; about 35 MB a level.
-CACHED_PIECES = 150_000
-# Rows converted to Python strings at once.
-ROWS_AT_ONCE = 500
+# Words kept in a worker's cache; about 100 MB.
+CACHED_WORDS = 500_000
+# Bytes of text taken apart at once; a longer text is taken by itself.
+BYTES_AT_ONCE = 8_000_000
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 def tokenizer_definition(path: str) -> str:
@@ -34,68 +38,80 @@ def ship(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(tokenizer_definition(path))
 
 
-class PieceEncoder:
+class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
     Strings that look like special tokens are ordinary text.
     """
 
-    def __init__(self, definition: str, capacity: int = CACHED_PIECES):
+    def __init__(self, definition: str, capacity: int = CACHED_WORDS):
         # Spark runs a task per core; more threads in each would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.capacity = capacity
-        self.pieces: dict[str, bytes] = {}
         self.words: dict[str, bytes | None] = {}
-        # A word up to a blank or plain punctuation, any other run with the white space before it, or blanks at the end.
-        self.cut = re.compile(r"\s*[^\W_]+(?=[\s.,!#$%&*]|\Z)|\s*\S+|\s+").findall
-
-    def _encode_pieces(self, new: list[str]) -> None:
-        for i in range(0, len(new), 2_000):
-            part = new[i : i + 2_000]
-            for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.pieces[piece] = _little_endian(e.ids)
+        self.marks: dict[str, bytes] = {"": b""}
+        # Letters with punctuation after them make two units in either file, so the letters can go to the model at once.
+        self.simple = re.compile(rf"([{LETTERS}]+)([.,;:!?#$%&*]*)").fullmatch
+        letters = re.findall(f"[{LETTERS}]", "".join(map(chr, range(256))))
+        self.spelling = {ord(c): self._unit(c) for c in letters}
+        self.blank = self._unit(" a").removesuffix(self._unit("a"))
+
+    def _unit(self, text: str) -> str:
+        """A text of one unit as the model reads it."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(unit for unit, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text by its pieces."""
-        cut = [self.cut(t) if _plain(t) else [t] for t in texts]
-        seen = set().union(*cut)
-        if len(self.pieces) + len(seen) > self.capacity:
-            self.pieces = {p: self.pieces[p] for p in seen if p in self.pieces}
-        self._encode_pieces([p for p in seen if p not in self.pieces])
-        get = self.pieces.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in cut]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text; words between single blanks take a shorter way."""
-        cut = [t.split(" ") for t in texts]
-        seen = set().union(*cut)
-        if len(self.words) + len(seen) > self.capacity:
-            self.words = {w: self.words[w] for w in seen if w in self.words}
-        new = [w for w in seen if w not in self.words]
-        # A blank belongs to the word after it only if no more white space follows the blank.
-        good = [w for w in new if w and not w[0].isspace()]
-        self.words.update(dict.fromkeys(new))
-        self.words.update(zip(good, self._whole([" " + w for w in good])))
-        heads = self._whole([c[0] for c in cut])
-        get = self.words.__getitem__
-        out: list[bytes] = []
-        for text, words, head in zip(texts, cut, heads):
-            try:
-                out.append(head + b"".join(map(get, words[1:])))
-            except TypeError:
-                out.append(self._whole([text])[0])
+        return [_little_endian(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Ids of words after a blank, None for those that do not start at the blank."""
+        others = []
+        for word in new:
+            parts = self.simple(word)
+            if parts:
+                letters, marks = parts.groups()
+                if marks not in self.marks:
+                    self.marks[marks] = self._whole([marks])[0]
+                tokens = self.model.tokenize(self.blank + letters.translate(self.spelling))
+                self.words[word] = _little_endian([t.id for t in tokens]) + self.marks[marks]
+            elif not word or word[0].isspace():
+                self.words[word] = None
+            else:
+                others.append(word)
+        for i in range(0, len(others), 2_000):
+            part = others[i : i + 2_000]
+            self.words.update(zip(part, self._whole([" " + w for w in part])))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; none of them is null."""
+        cut = pc.split_pattern(texts.cast(pa.large_string()), " ")
+        starts = cut.offsets.to_numpy()
+        coded = cut.values.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        new = [w for w in different if w not in self.words]
+        if len(self.words) + len(new) > self.capacity:
+            self.words = {w: self.words[w] for w in different if w in self.words}
+        self._learn(new)
+        ids = pa.array(map(self.words.__getitem__, different), pa.large_binary(), size=len(different)).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], dtype=np.int64)[ids.offset :]
+        data = memoryview(ids.buffers()[2] or b"")
+        # The first word of a text has no blank before it.
+        heads = self._whole(cut.values.take(pa.array(starts[:-1])).to_pylist())
+        out = [h + data[ends[a + 1] : ends[b]] for h, a, b in zip(heads, starts[:-1], starts[1:])]
+        unclear = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False))
+        unclear = unclear[~np.isin(unclear, starts)]
+        for i in np.unique(np.searchsorted(starts, unclear, side="right") - 1).tolist():
+            out[i] = self._whole([texts[i].as_py()])[0]
         return out
 
 
-def _plain(text: str) -> bool:
-    """False where Python's idea of white space differs from the tokenizers' one."""
-    return not any(c in text for c in "\x1c\x1d\x1e\x1f")
-
-
 def _little_endian(ids: list[int]) -> bytes:
     a = array("I", ids)
     if sys.byteorder == "big":
@@ -103,26 +119,28 @@ def _little_endian(ids: list[int]) -> bytes:
     return a.tobytes()
 
 
-def worker_encoder(definition: str) -> PieceEncoder:
+def worker_encoder(definition: str) -> WordEncoder:
     """The Python worker's encoder for this tokenizer, kept for its later tasks."""
     state = sys.modules.setdefault("keyloom_worker_state", types.ModuleType("keyloom_worker_state"))
     held = getattr(state, "encoder", None)
     if held is None or held[0] != definition:
-        state.encoder = held = (definition, PieceEncoder(definition))
+        state.encoder = held = (definition, WordEncoder(definition))
     return held[1]
 
 
 def encoded_rows(
     batches: Iterable[pa.RecordBatch], definition: str, end_id: int | None
 ) -> Iterator[tuple[list, list[bytes]]]:
-    """(keys, ids) of a few hundred rows at a time, from batches of (key, text).
+    """(keys, ids) of some rows at a time, from batches of (key, text).
 
     A null text counts as an empty one.  ``end_id`` is appended to each document.
     """
     encoder = worker_encoder(definition)
     end = _little_endian([end_id]) if end_id is not None else b""
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(at, ROWS_AT_ONCE)
-            texts = [t or "" for t in part.column(1).to_pylist()]
-            yield part.column(0).to_pylist(), [ids + end for ids in encoder.encode(texts)]
+        texts = batch.column(1).fill_null("")
+        block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                yield batch.column(0)[a:b].to_pylist(), [ids + end for ids in encoder.encode(texts[a:b])]

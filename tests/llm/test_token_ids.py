@@ -2,16 +2,17 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyloom.llm import binary_packing, bit_planes
-from keyloom.llm.tokenizing import PieceEncoder, tokenizer_definition
+from keyloom.llm.tokenizing import WordEncoder, tokenizer_definition
 from keyloom.session import scratch_path
 
 FILES = {name: os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")}
-ENCODERS = {name: PieceEncoder(tokenizer_definition(path), capacity=50) for name, path in FILES.items()}
+ENCODERS = {name: WordEncoder(tokenizer_definition(path), capacity=50) for name, path in FILES.items()}
 ROWS = [(3, "One two, two."), (1, None), (2, ""), (2, "tie  \n x"), (None, "no key"), (9, "long word " * 30_000), (3, "One two, two.")]
 
 
@@ -23,8 +24,8 @@ def whole(name: str, text: str | None) -> np.ndarray:
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.sampled_from("ab Zé'’s.,!|\n\t\r\x1c\x85  ́_$3½<|>漢")), max_size=4))
-def test_pieces_give_the_ids_of_whole_texts(name, texts):
-    for text, ids in zip(texts, ENCODERS[name].encode(texts)):
+def test_words_give_the_ids_of_whole_texts(name, texts):
+    for text, ids in zip(texts, ENCODERS[name].encode(pa.array(texts, pa.string()))):
         assert ids == whole(name, text)[:-1].tobytes()
 
 
