@@ -11,10 +11,10 @@ questions at once: O(N log N) rows, no pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.operators.scan import exclusive_prefix
+from keyloom.operators.scan import exclusive_prefix, value_ranks
 
 DAY_MICROS = 86_400_000_000
 
@@ -22,9 +22,7 @@ DAY_MICROS = 86_400_000_000
 def overtaken_files(files: DataFrame) -> DataFrame:
     """Input (file_name, arrived_at); output files overtaken by later-named files."""
     t = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', arrived_at)")
-    names = files.select("file_name").distinct().withColumn(
-        "_r", F.row_number().over(Window.orderBy("file_name")).cast("long") - 1
-    )
+    names = value_ranks(files, "file_name", "_r")
     ranked = files.select("file_name", "arrived_at", t.alias("_t")).join(names, "file_name")
     n = ranked.count()
     levels = max(1, n.bit_length())

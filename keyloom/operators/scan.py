@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.session import checkpoint_root
+
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
@@ -34,13 +36,11 @@ def exclusive_prefix(
     out: str,
     partition_cols: Sequence[str] = (),
     bucket_width: int = 1 << 16,
-    descending: bool = False,
 ) -> DataFrame:
     """Add ``out`` = op(value) over rows of the same partition strictly before this row.
 
     ``order_col`` must be an integer column, unique within a partition.  Rows are
-    grouped in buckets of ``bucket_width`` consecutive order values; with
-    ``descending`` the scan runs from the largest order value down.
+    grouped in buckets of ``bucket_width`` consecutive order values.
     """
     agg = _AGG[op]
     parts = [F.col(c) for c in partition_cols]
@@ -49,16 +49,12 @@ def exclusive_prefix(
     staged = df.withColumn("_pv", value).withColumn("_pb", bucket)
 
     summary = staged.groupBy(*partition_cols, "_pb").agg(agg("_pv").alias("_pt"))
-    border = F.col("_pb").desc() if descending else F.col("_pb").asc()
-    wb = Window.partitionBy(*parts).orderBy(border).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    wb = Window.partitionBy(*parts).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*partition_cols, "_pb", agg("_pt").over(wb).alias("_pbefore"))
 
-    rorder = o.desc() if descending else o.asc()
     wr = (
         Window.partitionBy(*parts, F.col("_pb"))
-        .orderBy(rorder)
+        .orderBy(o)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     staged = staged.withColumn("_pwithin", agg("_pv").over(wr))
@@ -101,6 +97,27 @@ def previous_in_group(
     return joined.select(*df.columns, *cols)
 
 
+def value_ranks(df: DataFrame, column: str, out: str) -> DataFrame:
+    """The distinct values of ``column`` with their 0-based rank in ascending order.
+
+    Values are range-partitioned and sorted, and a value's rank is its place in the
+    partition plus the number of values in earlier partitions.  The partitions are
+    checkpointed first, so a repeated task cannot deal the values out differently.
+    """
+    checkpoint_root(df.sparkSession)
+    dealt = df.select(column).distinct().repartitionByRange(column).sortWithinPartitions(column).checkpoint()
+    # The id holds the partition in its upper 31 bits and the place in its lower 33.
+    placed = dealt.withColumn("_id", F.monotonically_increasing_id()).select(
+        column, F.shiftright("_id", 33).alias("_part"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_place")
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    # One row per partition.
+    return placed.join(F.broadcast(offsets), "_part").select(column, (F.col("_offset") + F.col("_place")).alias(out))
+
+
 def ordinal(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
     """Add ``out``: the 0-based position of each row in the global ``order``.
 
@@ -117,10 +134,7 @@ def ordinal(df: DataFrame, order: Sequence[str], out: str = "position") -> DataF
     if len(order) != 2:
         raise ValueError("order is one integer column or (group, integer)")
     group, pos = order
-    ranks = df.select(group).distinct().withColumn(
-        "_og", F.row_number().over(Window.orderBy(group)).cast("long") - 1
-    )
-    keyed = df.join(ranks, group).withColumn(
+    keyed = df.join(value_ranks(df, group, "_og"), group).withColumn(
         "_ok", F.shiftleft(F.col("_og"), 32) + F.col(pos).cast("long")
     )
     return exclusive_prefix(keyed, "_ok", F.lit(1).cast("long"), "sum", out).drop("_og", "_ok")

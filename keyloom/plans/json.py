@@ -44,11 +44,12 @@ def envelope_latest(records: DataFrame) -> DataFrame:
 def json_to_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load envelopes into the keyed table, store the lists beside it, report validation.
 
-    Counting covers every loaded record before de-duplication.
+    Documents that were not loaded are listed in ``rejects`` beside the table.  Counting covers every loaded record before de-duplication.
     """
     root = scratch_path(spark, "json_keyed")
     lists = read_table(spark, tables_dir, "domain_lists").select("domain", "value", "n").distinct()
     versioned.write_version(lists, f"{root}/domains", partition_by=("domain",))
+    env.envelope_rejects(_parsed(spark, tables_dir)).write.parquet(f"{root}/rejects")
     records = env.envelope_records(_parsed(spark, tables_dir))
     records = records.persist()
     tbl.write_sharded(with_shard(envelope_latest(records)), f"{root}/records", order=("org",))

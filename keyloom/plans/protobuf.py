@@ -12,7 +12,7 @@ from keyloom.operators import payloads as pl
 from keyloom.operators import records as rec
 from keyloom.operators import tables as tbl
 from keyloom.operators.scan import ordinal
-from keyloom.operators.sharding import all_shards, with_shard
+from keyloom.operators.sharding import with_shard
 from keyloom.plans.sql_common import VERSIONS_SQL, fnv_sql
 from keyloom.plans.tables import build_keyed_table
 from keyloom.schema import RECORD_FIELDS
@@ -86,37 +86,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY org ORDER BY seq DESC) AS _rn
 """
 
 
-def _varint_size(n):
-    size = F.lit(1)
-    for k in range(1, 5):
-        size = size + F.when(n >= F.lit(1 << (7 * k)), F.lit(1)).otherwise(F.lit(0))
-    return size
-
-
 def shard_file_export(spark: SparkSession, tables_dir: str, n: int = 32) -> DataFrame:
     """The sharded records exported as Org0.pro to Org31.pro; per-file records and bytes."""
     path = scratch_path(spark, "shard_files")
     versions = with_shard(rec.record_versions(read_table(spark, tables_dir, "org_changes")), n)
-    pf.write_shard_files(versions, path, n)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pro").load(path).select(
-        F.regexp_extract("path", r"Org([0-9]+)\.pro$", 1).cast("int").alias("shard"),
-        F.regexp_extract("path", r"(Org[0-9]+\.pro)$", 1).alias("file_name"),
-        F.col("length").alias("bytes"),
-    )
-    counts = pf.read_elements(spark, path).groupBy(
-        F.regexp_extract("file_name", r"Org([0-9]+)\.pro$", 1).cast("int").alias("shard")
-    ).agg(F.count(F.lit(1)).alias("records"))
-    return (
-        all_shards(spark, n)
-        .join(files, "shard", "left")
-        .join(counts, "shard", "left")
-        .select(
-            "shard",
-            "file_name",
-            F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-            F.col("bytes").cast("long"),
-        )
-    )
+    written = [(r["part"], r["file_name"], r["rows"], r["bytes"]) for r in pf.write_shard_files(versions, path, n)]
+    return spark.createDataFrame(written, "shard int, file_name string, records long, bytes long")
 
 
 def csv_to_proto_list(spark: SparkSession, tables_dir: str) -> DataFrame:

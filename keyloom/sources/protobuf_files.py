@@ -12,10 +12,12 @@ from pyspark.sql import types as T
 from keyloom.functions.protobuf import encode_record, list_element, map_entry, split_list, split_map
 from keyloom.sinks import binary_parts
 
-ROWS_PER_PART = 1_000_000
+ELEMENTS_AT_ONCE = 5_000
 
 
-def write_list(records: DataFrame, path: str, parts: int | None = None) -> list:
+def write_list(
+    records: DataFrame, path: str, parts: int | None = None, most_bytes: int = binary_parts.MOST_BYTES
+) -> list:
     """Write records (nine fields + position) as an ``OrgList`` split over ordered parts.
 
     Each part is a contiguous range of positions, so reading parts in name order
@@ -24,7 +26,7 @@ def write_list(records: DataFrame, path: str, parts: int | None = None) -> list:
     encoded = records.select("position", encode_record().alias("_p"))
     elements = encoded.select("position", list_element(F.col("_p")).alias("data"))
     ranged = elements.repartitionByRange(*([parts] if parts else []), "position").sortWithinPartitions("position")
-    return binary_parts.write_parts(ranged, path)
+    return binary_parts.write_parts(ranged, path, most_bytes=most_bytes)
 
 
 def write_map(keyed: DataFrame, path: str, parts: int | None = None) -> list:
@@ -40,7 +42,7 @@ def write_shard_files(records: DataFrame, path: str, n: int = 32) -> list:
     encoded = records.select("shard", "seq", encode_record().alias("_p"))
     elements = encoded.select("shard", "seq", list_element(F.col("_p")).alias("data"))
     routed = elements.repartitionById(n, F.col("shard")).sortWithinPartitions("seq")
-    return binary_parts.write_parts(routed, path, pattern="Org{part}.pro")
+    return binary_parts.write_parts(routed, path, pattern="Org{part}.pro", most_bytes=None)
 
 
 ELEMENT_SCHEMA = T.StructType(
@@ -63,22 +65,23 @@ _ELEMENT_ARROW = pa.schema(
 
 def _split_files(batches: Iterator[pa.RecordBatch], as_map: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cols = {n: [] for n in _ELEMENT_ARROW.names}
-        for name, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for row in range(batch.num_rows):
+            name, content = batch.column("path")[row].as_py(), batch.column("content")[row].as_py()
             entries = split_map(content) if as_map else [(None, p) for p in split_list(content)]
-            for i, (key, payload) in enumerate(entries):
-                cols["file_name"].append(name)
-                cols["element"].append(i)
-                cols["key"].append(key)
-                cols["payload"].append(payload)
-        yield pa.RecordBatch.from_pydict(cols, schema=_ELEMENT_ARROW)
+            for i in range(0, len(entries), ELEMENTS_AT_ONCE):
+                some = entries[i : i + ELEMENTS_AT_ONCE]
+                keys, payloads = zip(*some)
+                cols = [[name] * len(some), range(i, i + len(some)), keys, payloads]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(cols, _ELEMENT_ARROW)], schema=_ELEMENT_ARROW
+                )
 
 
 def read_elements(spark: SparkSession, path: str, as_map: bool = False) -> DataFrame:
     """(file_name, element, key, payload) of every list element or map entry.
 
     A file that is not a valid list or map fails the job.  Each part file is one
-    input row, so parts must stay bounded (see ``ROWS_PER_PART``).
+    input row; ``write_list`` and ``write_map`` bound their size.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pro").load(path)
     return files.select("path", "content").mapInArrow(

@@ -53,6 +53,12 @@ def run_batches(stream: DataFrame, handler, checkpoint: str, mode: str = "append
     )
 
 
+def _stored(report: DataFrame, path: str) -> DataFrame:
+    """A report written as the newest version at ``path`` and read back."""
+    versioned.write_version(report, path)
+    return versioned.read_current(report.sparkSession, path)
+
+
 def stream_records(spark: SparkSession, docs_path: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Envelope documents streamed into record rows; (records, rejected documents)."""
     parsed = env.parse_envelopes(file_stream(spark, docs_path))
@@ -75,7 +81,8 @@ def stream_upsert(spark: SparkSession, changes_path: str, root: str, commit_reco
 
     Each micro-batch is cut into commits by arrival rank and each commit is written
     to its own folder named by batch id and commit number, so a replayed batch
-    rewrites the same folders.  Reading takes the highest seq per key.
+    rewrites the same folders.  When the input ends, the highest seq per key over all
+    commits becomes the keyed table in ``table``, so replays are not stored twice there.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +94,9 @@ def stream_upsert(spark: SparkSession, changes_path: str, root: str, commit_reco
 
     run_batches(file_stream(spark, changes_path), handle, f"{root}/_checkpoint")
     stored = spark.read.parquet(f"{root}/commits")
-    return rec.latest_by_key(stored.drop("batch", "commit"))
+    latest = rec.latest_by_key(stored.drop("batch", "commit"))
+    tbl.write_sharded(with_shard(latest), f"{root}/table")
+    return tbl.read_shards(spark, f"{root}/table").select(*latest.columns)
 
 
 def stream_sharded_write(spark: SparkSession, changes_path: str, root: str) -> DataFrame:
@@ -132,7 +141,8 @@ def stream_to_keyed_table(
 
     The lists are stored first.  Each micro-batch's records and flags are
     committed in groups of 10,000 under their batch id.  Returns (keyed table,
-    validation counts, table statistics).
+    validation counts, table statistics); the last two are stored in ``counts`` and
+    ``statistics`` beside the table.
     """
     versioned.write_version(lists, f"{root}/domains", partition_by=("domain",))
     stored_lists = versioned.read_current(spark, f"{root}/domains")
@@ -156,21 +166,23 @@ def stream_to_keyed_table(
     )
     tbl.write_sharded(with_shard(keyed), f"{root}/table", order=("org",))
     table = tbl.read_shards(spark, f"{root}/table").select(*RECORD_FIELDS)
-    stats = bucket_stats(encode_payloads(table))
-    return table, val.validation_counts(stored), stats
+    counts = _stored(val.validation_counts(stored), f"{root}/counts")
+    return table, counts, _stored(bucket_stats(encode_payloads(table)), f"{root}/statistics")
 
 
 def stream_to_shards(spark: SparkSession, docs_path: str, lists: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """Envelopes streamed and validated; the 32-shard table written when input ends.
 
-    Returns (shard table rows, validation counts).  ``seq`` is the input position
+    Returns (shard table rows, validation counts); the counts are stored in ``counts``
+    and the documents that were not loaded in ``rejects`` beside the table.  ``seq`` is the input position
     over accepted records in (file_name, position) order.
     """
     parsed = env.parse_envelopes(file_stream(spark, docs_path))
     flagged = val.validation_flags(env.envelope_records(parsed), lists)
     run_to_files(flagged, f"{root}/staged", f"{root}/_checkpoint")
+    run_to_files(env.envelope_rejects(parsed), f"{root}/rejects", f"{root}/_checkpoint-rejects")
     staged = spark.read.parquet(f"{root}/staged").dropDuplicates(["file_name", "position"])
     ordered = ordinal(staged, ["file_name", "position"], out="seq")
     tbl.write_sharded(with_shard(ordered.select(*RECORD_FIELDS, "seq")), f"{root}/table")
     table = tbl.read_shards(spark, f"{root}/table").select(*RECORD_FIELDS, "shard", "seq")
-    return table, val.validation_counts(staged)
+    return table, _stored(val.validation_counts(staged), f"{root}/counts")
