@@ -59,7 +59,7 @@ def _writer(path: str, pattern: str, most_bytes: int | None):
         part = task.partitionId()
         fs, base = _filesystem(path)
         fs.create_dir(base, recursive=True)
-        values = (value for batch in batches for value in batch.column("data").to_pylist())
+        values = (value for batch in batches for value in batch.column("data").to_pylist() if value is not None)
         value, number = next(values, None), 0
         while number == 0 or value is not None:
             name, rows, size = pattern.format(part=part, number=number), 0, 0
@@ -85,7 +85,7 @@ def write_parts(
 
     Without ``most_bytes`` every partition gives exactly one file.
     """
-    summaries = data.select("data").where("data is not null").mapInArrow(
+    summaries = data.select("data").mapInArrow(
         _writer(path.rstrip("/"), pattern, most_bytes), SUMMARY_SCHEMA
     )
     return summaries.collect()
