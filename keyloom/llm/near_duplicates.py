@@ -209,9 +209,11 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, path: str, similarity: flo
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: key, row, class_id, class_size.
+    """One row per document: key, row, class_key, class_id, class_size.
 
-    ``class_id`` is the smallest key of the class and ``row`` a hash of key and text.
+    ``class_key`` names the class: a digest of one of its texts, null for a text without
+    words.  ``class_id`` is the smallest key of the class, which other classes may share
+    where keys repeat or are null.  ``row`` is a hash of key and text.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "near-duplicates")
@@ -231,10 +233,11 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity
         "component", F.coalesce("component", "digest")
     )
     groups = linked.groupBy("component").agg(F.min("first").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = linked.join(groups, "component").select("digest", "class_id", "class_size")
+    named = linked.join(groups, "component").select("digest", F.col("component").alias("class_key"), "class_id", "class_size")
     return rows.select("key", "row", "digest").join(named, "digest", "left").select(
         "key",
         "row",
+        "class_key",
         F.when(F.col("digest").isNull(), F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size"),
     )
@@ -251,9 +254,10 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "classes")
-    classes(docs, key, text).where("class_size > 1").select("key", "row", "class_id").write.parquet(path)
+    classes(docs, key, text).where("class_size > 1").select("key", "row", "class_key").write.parquet(path)
     grouped = spark.read.parquet(path)
-    chosen = grouped.where(F.col("key").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("row").alias("row"))
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "row"))
+    chosen = grouped.groupBy("class_key").agg(first.alias("first")).select("first.row")
     decided = grouped.groupBy("row").agg(F.count("*").alias("_copies")).join(
         chosen.select("row", F.lit(True).alias("_chosen")).distinct(), "row", "left"
     )

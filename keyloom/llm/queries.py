@@ -134,9 +134,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's class of near copies."""
+    """Every document's class of near copies; ``class_key`` tells classes apart where keys repeat."""
     found = near_duplicates.classes(read_table(spark, tables_dir, "documents"))
-    return found.select(F.col("key").alias("doc_id"), "class_id", "class_size")
+    return found.select(F.col("key").alias("doc_id"), "class_id", "class_size", F.hex("class_key").alias("class_key"))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,16 @@ def test_classes_equal_all_pairs(spark):
     assert sorted(map(repr, [r.doc_id for r in kept.collect()])) == sorted(map(repr, firsts + alone))
 
 
+def test_classes_with_null_or_repeated_keys_stay_apart(spark):
+    """Three unrelated texts, each with copies, under no key at all or under one key."""
+    texts = [" ".join(f"{w}{i}" for i in range(30)) for w in ("red", "green", "blue")]
+    for key in (None, 7):
+        docs = spark.createDataFrame([(key, t) for t in texts for _ in range(3)] + [(key, t.upper()) for t in texts], "doc_id long, text string")
+        found = nd.classes(docs).groupBy("class_key").count().collect()
+        assert [r["count"] for r in found] == [4, 4, 4]
+        assert sorted(r.text.lower() for r in nd.keep_one(docs).collect()) == sorted(texts)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.classes(docs).count() == 0 and nd.keep_one(docs).count() == 0
