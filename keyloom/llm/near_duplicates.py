@@ -11,7 +11,9 @@ one node throughout, so copies never multiply.  In each bucket one text leads an
 others are compared with it.  Texts that are then in no leader's class elect new leaders,
 more in each round, who are compared with every member of other classes, until each class
 in each bucket has had a leader.  A group of near copies so costs comparisons in proportion
-to its size.  The similarity of each candidate pair is computed exactly from all runs.
+to its size.  Two classes may still be linked by texts that never led; where a bucket holds
+several classes, such texts are compared if they share one of their rarest runs, which all
+similar texts do.  The similarity of each candidate pair is computed exactly from all runs.
 
 Words ignore the case of A to Z.  A text of fewer than five words is one run.  A null,
 empty or blank text is like no other.
@@ -25,7 +27,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.components import connected_components
@@ -153,6 +155,45 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
 _similarity.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
 
 
+def counted_runs(texts: list[bytes]) -> list[list[dict]]:
+    """Each text's different runs with their share of all its runs."""
+    out = []
+    for text in texts:
+        runs, counts = np.unique(np.frombuffer(text, dtype="<u4"), return_counts=True)
+        out.append([{"run": r, "share": c} for r, c in zip(runs.tolist(), (counts / counts.sum()).tolist())])
+    return out
+
+
+def _counted_runs(texts: pa.Array) -> pa.Array:
+    kind = pa.list_(pa.struct([("run", pa.int64()), ("share", pa.float64())]))
+    return pa.array(counted_runs(texts.to_pylist()), kind)
+
+
+_counted_runs.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+
+
+def rare_run_pairs(texts: DataFrame, path: str, similarity: float) -> DataFrame:
+    """(a, b) of digests from different components that can reach ``similarity``.
+
+    ``texts`` has digest, component and runs.  The similarity of two texts is at most the
+    share of either text's runs that the other has too.  So with all runs in one order, the
+    first shared run has no more than 1 - ``similarity`` of each text's runs before it.  The
+    order starts with the rarest runs, which bring the fewest texts together.
+    """
+    counted = F.arrow_udf(_counted_runs, "array<struct<run:bigint,share:double>>")
+    texts.select("digest", F.xxhash64("component").alias("side"), F.inline(counted("runs"))).write.parquet(f"{path}/counted")
+    runs = texts.sparkSession.read.parquet(f"{path}/counted")
+    spread = runs.groupBy("run").agg(F.count("*").alias("texts"), (F.min("side") != F.max("side")).alias("crosses"))
+    order = Window.partitionBy("digest").orderBy("texts", "run").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = runs.join(spread, "run").withColumn("before", F.coalesce(F.sum("share").over(order), F.lit(0.0)))
+    ranked.where((F.col("before") <= 1 - similarity + 1e-9) & F.col("crosses")).select("digest", "side", "run").write.parquet(
+        f"{path}/rare"
+    )
+    rare = texts.sparkSession.read.parquet(f"{path}/rare")
+    other = rare.select("run", F.col("digest").alias("b"), F.col("side").alias("other"))
+    return rare.withColumnRenamed("digest", "a").join(other, "run").where("side < other").select("a", "b").distinct()
+
+
 def similar_pairs(nodes: DataFrame, texts: DataFrame, path: str, similarity: float = SIMILARITY) -> DataFrame:
     """(a, b) of digests with a similarity of at least ``similarity`` that link all classes.
 
@@ -173,6 +214,13 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, path: str, similarity: flo
     runs = spark.read.parquet(f"{path}/runs")
     members.join(runs.select("digest", "rank"), "digest").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members").withColumn("component", F.col("digest"))
+
+    def measured(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar enough."""
+        left = pairs.join(runs.select(F.col("digest").alias("a"), F.col("runs").alias("x")), "a")
+        both = left.join(runs.select(F.col("digest").alias("b"), F.col("runs").alias("y")), "b")
+        return both.select("a", "b", measure("x", "y").alias("similarity")).where(F.col("similarity") >= similarity)
+
     waiting, leaders, turn = members, 1, 0
     chance = (F.xxhash64("digest") / 2.0**64) + 0.5
     while not waiting.isEmpty():
@@ -186,11 +234,7 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, path: str, similarity: flo
         lead = spark.read.parquet(f"{path}/leaders/turn={turn}")
         meetings = members.join(lead, "bucket").where("component != led")
         pairs = meetings.select(F.least("digest", "leader").alias("a"), F.greatest("digest", "leader").alias("b")).distinct()
-        pairs.join(runs.select(F.col("digest").alias("a"), F.col("runs").alias("x")), "a").join(
-            runs.select(F.col("digest").alias("b"), F.col("runs").alias("y")), "b"
-        ).select("a", "b", measure("x", "y").alias("similarity")).where(F.col("similarity") >= similarity).write.parquet(
-            f"{path}/links/turn={turn}"
-        )
+        measured(pairs).write.parquet(f"{path}/links/turn={turn}")
         components = connected_components(spark.read.parquet(f"{path}/links"), "a", "b").withColumnRenamed("node", "digest")
         members = members.drop("component").join(components, "digest", "left").withColumn(
             "component", F.coalesce("component", "digest")
@@ -205,6 +249,14 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, path: str, similarity: flo
         leaders, turn = leaders * 10, turn + 1
     if not turn:
         return nodes.select(F.col("digest").alias("a"), F.col("digest").alias("b")).limit(0)
+    # Leaders have met their whole bucket, and in a small one all texts but one class have led.
+    unled = members.where(F.col("size") > SMALL_BUCKET).join(led, ["bucket", "digest"], "left_anti")
+    mixed = unled.groupBy("bucket").agg(F.min(F.xxhash64("component")).alias("x"), F.max(F.xxhash64("component")).alias("y"))
+    unled.join(mixed.where("x != y"), "bucket").select("digest", "component").distinct().write.parquet(f"{path}/unmet")
+    unmet = spark.read.parquet(f"{path}/unmet")
+    if not unmet.isEmpty():
+        pairs = rare_run_pairs(unmet.join(runs.select("digest", "runs"), "digest"), path, similarity)
+        measured(pairs).write.parquet(f"{path}/links/turn={turn}")
     return spark.read.parquet(f"{path}/links").select("a", "b").distinct()
 
 

@@ -86,6 +86,32 @@ def test_classes_with_null_or_repeated_keys_stay_apart(spark):
         assert sorted(r.text.lower() for r in nd.keep_one(docs).collect()) == sorted(texts)
 
 
+def linked_families(trials: int, size: int) -> list[tuple]:
+    """Made-up texts: in each trial two families of variants and one similar pair across them."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    rows = []
+    for trial in range(trials):
+        common, one, two = ([word() for _ in range(n)] for n in (180, 21, 21))
+        for own in (one, two):
+            for _ in range(size):
+                variant = common.copy()
+                variant[rng.randrange(5, 175)] = word()
+                rows.append((trial, " ".join(own + variant)))
+        rows += [(trial, " ".join(a[:19] + b[19:] + common)) for a, b in ((one, two), (two, one))]
+    return rows
+
+
+def test_one_pair_links_two_large_families(spark):
+    rows = linked_families(12, 60)
+    one, other = (runs(t) for _, t in rows[120:122])
+    assert nd.probability_jaccard(one, other) >= 0.8
+    assert max(nd.probability_jaccard(one, runs(t)) for _, t in rows[60:120]) < 0.8
+    found = nd.classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    groups = found.select("class_key", "class_id", "class_size").distinct().collect()
+    assert sorted((r.class_id, r.class_size) for r in groups) == [(trial, 122) for trial in range(12)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.classes(docs).count() == 0 and nd.keep_one(docs).count() == 0
