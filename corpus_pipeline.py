@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind, and their new lengths."""
-    found = docs.withColumn("_spans", personal_data.spans(docs, personal_data.learn_patterns(docs)))
+    found = personal_data.with_spans(docs, personal_data.learn_patterns(docs), "_spans")
     covered = found.withColumn("text", personal_data.redact(F.col("text"), F.col("_spans")))
     n_chars = F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return covered.withColumn("n_chars", n_chars).select(*docs.columns)

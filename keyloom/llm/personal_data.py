@@ -27,8 +27,6 @@ from keyloom.session import scratch_path
 KINDS = ("email", "ip", "card", "phone")
 CONFIDENCE = 0.8
 ROUNDS = 3
-# A used pattern covers this share of all mentions, which bounds the patterns sent to executors.
-LEAST_SHARE = 1e-5
 ROWS_AT_ONCE = 500
 SPANS = "array<struct<kind:string,start:int,end:int,base:boolean>>"
 Span = tuple[str, int, int]
@@ -113,16 +111,10 @@ def contexts(text: str, start: int, end: int) -> list[str]:
     return found
 
 
-def find_spans(text: str | None, patterns: dict[str, tuple[str, float]]) -> list[dict]:
-    """All spans of a text; ``patterns`` gives a kind and a confidence to good patterns."""
-    text = text or ""
-    base = base_spans(text)
-    found = [(kind, a, b, True) for kind, a, b in base]
-    if patterns:
-        for a, b in other_mentions(text, base):
-            best = max((patterns[c] for c in contexts(text, a, b) if c in patterns), key=lambda p: p[1], default=None)
-            if best:
-                found.append((best[0], a, b, False))
+def all_spans(text: str | None, added: list[dict] | None) -> list[dict]:
+    """Spans by form and ``added`` ones, by kind and start."""
+    found = [(kind, a, b, True) for kind, a, b in base_spans(text or "")]
+    found += [(s["kind"], s["start"], s["end"], False) for s in added or ()]
     found.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
     return [dict(zip(("kind", "start", "end", "base"), s)) for s in found]
 
@@ -142,8 +134,22 @@ def _mentions(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 _mentions.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
 
 
-def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, tuple[str, float]]:
-    """Good patterns with their kind and confidence, learned from all texts."""
+def _places(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    kind = pa.list_(pa.struct([("pattern", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    for batch in texts:
+        out = []
+        for i in range(0, len(batch), ROWS_AT_ONCE):
+            for text in batch.slice(i, ROWS_AT_ONCE).to_pylist():
+                others = other_mentions(text or "", base_spans(text or ""))
+                out.append([{"pattern": c, "start": a, "end": b} for a, b in others for c in contexts(text, a, b)])
+        yield pa.array(out, kind)
+
+
+_places.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
+
+
+def learn_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Stored table of good patterns, learned from all texts: pattern, kind, low (confidence)."""
     spark = docs.sparkSession
     path = scratch_path(spark, "mention-graph")
     mentions = F.arrow_udf(_mentions, "array<struct<pattern:string,mention:string,kind:string>>")
@@ -151,7 +157,6 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, tuple[str,
     graph.write.parquet(path)
     graph = spark.read.parquet(path)
     sizes = graph.groupBy("pattern").agg(F.count("*").alias("n"))
-    least = LEAST_SHARE * graph.count()
     known = graph.where("kind is not null").select("mention", "kind", F.lit(1.0).alias("worth")).distinct()
     worth, good = known, None
     for _ in range(ROUNDS):
@@ -159,26 +164,35 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> dict[str, tuple[str,
         # Lower end of Wilson's interval for the share of known mentions, at 95 % on one side.
         p, n, z = F.least(F.col("hits") / F.col("n"), F.lit(1.0)), F.col("n"), 1.645
         low = (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
-        good = hits.join(sizes, "pattern").withColumn("low", low).where((F.col("low") >= CONFIDENCE) & (n >= least))
+        good = hits.join(sizes, "pattern").withColumn("low", low).where(F.col("low") >= CONFIDENCE)
         new = graph.where("kind is null").join(good.select("pattern", F.col("kind").alias("k"), "low"), "pattern")
         worth = known.union(new.groupBy("mention", F.col("k").alias("kind")).agg(F.max("low").alias("worth")))
-    return {r.pattern: (r.kind, r.low) for r in good.select("pattern", "kind", "low").toLocalIterator()}
+    good.select("pattern", "kind", "low").write.parquet(f"{path}-patterns")
+    return spark.read.parquet(f"{path}-patterns")
 
 
-def spans(docs: DataFrame, patterns: dict[str, tuple[str, float]], text: str = "text") -> F.Column:
-    """Column of all spans in a text."""
-    shipped = docs.sparkSession.sparkContext.broadcast(patterns)
+def with_spans(docs: DataFrame, patterns: DataFrame, column: str, text: str = "text") -> DataFrame:
+    """``docs`` with a column of all spans in a text."""
 
-    def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def find(texts: pa.Array, added: pa.Array) -> pa.Array:
         span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())])
-        for batch in texts:
-            out = []
-            for i in range(0, len(batch), ROWS_AT_ONCE):
-                out += [find_spans(t, shipped.value) for t in batch.slice(i, ROWS_AT_ONCE).to_pylist()]
-            yield pa.array(out, pa.list_(span))
-
-    find.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(find, SPANS)(F.col(text))
+        out = []
+        for i in range(0, len(texts), ROWS_AT_ONCE):
+            parts = (x.slice(i, ROWS_AT_ONCE).to_pylist() for x in (texts, added))
+            out += [all_spans(t, some) for t, some in zip(*parts)]
+        return pa.array(out, pa.list_(span))
+
+    find.__annotations__ = {"texts": pa.Array, "added": pa.Array, "return": pa.Array}
+    spans = F.arrow_udf(find, SPANS)
+    if patterns.isEmpty():
+        return docs.withColumn(column, spans(text, F.lit(None).cast("array<struct<kind:string,start:int,end:int>>")))
+    places = F.arrow_udf(_places, "array<struct<pattern:string,start:int,end:int>>")
+    # Equal texts have equal spans, so a digest of the text stands for it.
+    marked = docs.select(F.md5(text).alias("_digest"), F.inline(places(text))).join(patterns, "pattern")
+    best = marked.groupBy("_digest", "start", "end").agg(F.max(F.struct("low", "kind")).alias("best"))
+    added = best.groupBy("_digest").agg(F.collect_list(F.struct("best.kind", "start", "end")).alias("_added"))
+    joined = docs.withColumn("_digest", F.md5(text)).join(added, "_digest", "left")
+    return joined.withColumn(column, spans(text, "_added")).drop("_digest", "_added")
 
 
 def redact(text: F.Column, found: F.Column) -> F.Column:

@@ -142,7 +142,7 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's personal data: counts and digest of spans by form, and all spans."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = documents.select("doc_id", personal_data.spans(documents, personal_data.learn_patterns(documents)).alias("s"))
+    found = personal_data.with_spans(documents, personal_data.learn_patterns(documents), "s")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long")
     return found.select("doc_id", "s", F.filter("s", lambda s: s.base).alias("base")).select(

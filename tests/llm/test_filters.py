@@ -81,14 +81,23 @@ def test_contexts_reveal_unusual_numbers(spark):
     """Phone numbers here are made up."""
     known = [(i, f"please call me at +1 555 010 {1000 + i} today") for i in range(40)]
     docs = spark.createDataFrame([*known, (99, "please call me at 555-0199x7 today"), *ODD], "doc_id long, text string")
-    patterns = personal_data.learn_patterns(docs)
-    found = docs.select("doc_id", "text", personal_data.spans(docs, patterns).alias("s"))
+    found = personal_data.with_spans(docs, personal_data.learn_patterns(docs), "s")
     row = found.where("doc_id = 99").first()
     assert [(s.kind, row.text[s.start : s.end], s.base) for s in row.s] == [("phone", "555-0199x7", False)]
     covered = found.select("doc_id", personal_data.redact(found.text, found.s).alias("t")).where("doc_id = 99").first()
     assert covered.t == "please call me at [PHONE] today"
 
 
+def test_contexts_count_in_a_large_corpus(spark):
+    """Phone numbers here are made up; 2.4 million other contexts surround theirs."""
+    words = "transform(sequence(id * 1000, id * 1000 + 999), x -> concat('item', x + 100000))"
+    other = spark.range(1000, 1800).selectExpr("id as doc_id", f"concat_ws(' ', {words}) as text")
+    known = [(i, f"please call me at +1 555 010 {1000 + i} today") for i in range(20)]
+    docs = spark.createDataFrame([*known, (99, "please call me at 555-0199x7 today")], "doc_id long, text string").union(other)
+    patterns = {(r.pattern, r.kind) for r in personal_data.learn_patterns(docs).collect()}
+    assert patterns == {("at _", "phone"), ("me at _", "phone"), ("at _ today", "phone")}
+
+
 def test_archive_stores_payloads_once(spark):
     long = "<p>made up</p>" * 20
     rows = [(3, "u", long), (1, "v", long), (1, "v", long), (5, None, "short"), (6, "w", "short"), (7, "x", None), (None, "y", long)]
