@@ -38,6 +38,13 @@ _ip = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)").findit
 _card = re.compile(r"[0-9](?:[\x20-]?[0-9])+").finditer
 _phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]").finditer
 _rest = re.compile(r"\S*").match
+# Loose forms, which count only where a context speaks for them: jane@localhost, jane (at)
+# example dot com, and digit groups with spaces between them.
+_at_sign = re.compile(r"@|[ ]?[(\[{<][ ]?at[ ]?[)\]}>][ ]?|[ ]at[ ](?=[\w-]++(?:\.|[ ]dot[ ])\w)", re.I).finditer
+_site = re.compile(r"[\w-]++(?:(?:\.|[ ]?[(\[{<][ ]?dot[ ]?[)\]}>][ ]?|[ ]dot[ ])[\w-]++)*+", re.I).match
+_group = re.compile(r"[+(]*[0-9][0-9().+/-]*").fullmatch
+_next_group = re.compile(r"[ \t]+(?:[/.-][ \t]+)?([+(]*[0-9][0-9().+/-]*)(?=[\s.,;:!?\"')\]}>]|$)").match
+MOST_DIGITS = 19
 _EDGES = ".,;:!?#$%&*|\"'()[]{}<>="
 
 
@@ -79,22 +86,68 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
-def other_mentions(text: str, base: list[Span]) -> Iterator[tuple[int, int]]:
-    """Spans of words with a digit that touch no base span, without punctuation around them."""
+def _loose_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Names and sites around an at-sign or a written "at"."""
+    done = 0
+    for m in _at_sign(text):
+        start = m.start()
+        while start > done and (text[start - 1].isalnum() or text[start - 1] in "._%+-"):
+            start -= 1
+        site = _site(text, m.end()) if done <= start < m.start() else None
+        if site:
+            yield start, site.end()
+            done = site.end()
+
+
+def _end_of_number(text: str, word: str, end: int) -> int:
+    """Where the digit groups that start with ``word`` end, as far as one number can reach."""
+    digits = sum(map(str.isdigit, word))
+    while (m := _next_group(text, end)) and (digits := digits + sum(map(str.isdigit, m[1]))) <= MOST_DIGITS:
+        end = m.end()
+    return end
+
+
+def other_mentions(text: str, base: list[Span]) -> Iterator[tuple[int, int, str]]:
+    """Possible identifiers that touch no base span, without punctuation around them.
+
+    The third value is their shape: "email", "number" for several digit groups, or "word"
+    for a word with a digit, which may be of any kind.
+    """
     taken = sorted((a, b) for _, a, b in base)
+    loose, k = [], 0
+    for a, b in _loose_emails(text):
+        while k < len(taken) and taken[k][1] <= a:
+            k += 1
+        if k == len(taken) or taken[k][0] >= b:
+            loose.append((a, b))
+            yield a, b, "email"
+    taken = sorted(taken + loose)
     at, k = 0, 0
     while m := _digit(text, at):
         i = m.start()
         start = max(text.rfind(" ", at, i), text.rfind("\n", at, i), text.rfind("\t", at, i), at - 1) + 1
         end = _rest(text, i).end()
-        at = end
         word = text[start:end]
+        last = _end_of_number(text, word, end) if _group(word) else end
+        while k < len(taken) and taken[k][1] <= start:
+            k += 1
+        if last > end and k < len(taken) and taken[k][0] < last:
+            last = end
+        shape = "number" if last > end else "word"
+        at, word = last, text[start:last]
         a = start + len(word) - len(word.lstrip(_EDGES))
-        b = end - len(word) + len(word.rstrip(_EDGES))
+        b = last - len(word) + len(word.rstrip(_EDGES))
+        if a > start and text[a - 1] == "(" and ")" in text[a:b]:
+            a -= 1
         while k < len(taken) and taken[k][1] <= a:
             k += 1
         if b - a >= 5 and (k == len(taken) or taken[k][0] >= b):
-            yield a, b
+            yield a, b, shape
+
+
+def fits(shape: str, kind: str) -> F.Column:
+    """Whether a mention of the shape can be of the kind."""
+    return (F.col(shape) == "word") | ((F.col(shape) == "email") == (F.col(kind) == "email"))
 
 
 def contexts(text: str, start: int, end: int) -> list[str]:
@@ -120,14 +173,20 @@ def all_spans(text: str | None, added: list[dict] | None) -> list[dict]:
 
 
 def _mentions(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    kind = pa.list_(pa.struct([("pattern", pa.string()), ("mention", pa.string()), ("kind", pa.string())]))
+    kind = pa.list_(pa.struct([("pattern", pa.string()), ("mention", pa.string()), ("kind", pa.string()), ("shape", pa.string())]))
     for batch in texts:
         out = []
         for i in range(0, len(batch), ROWS_AT_ONCE):
             for text in batch.slice(i, ROWS_AT_ONCE).to_pylist():
                 base = base_spans(text or "")
-                every = [*base, *((None, a, b) for a, b in other_mentions(text or "", base))]
-                out.append([{"pattern": c, "mention": text[a:b], "kind": k} for k, a, b in every for c in contexts(text, a, b)])
+                every = [(*x, None) for x in base] + [(None, *x) for x in other_mentions(text or "", base)]
+                out.append(
+                    [
+                        {"pattern": c, "mention": text[a:b], "kind": k, "shape": shape}
+                        for k, a, b, shape in every
+                        for c in contexts(text, a, b)
+                    ]
+                )
         yield pa.array(out, kind)
 
 
@@ -135,13 +194,13 @@ _mentions.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.
 
 
 def _places(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    kind = pa.list_(pa.struct([("pattern", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+    kind = pa.list_(pa.struct([("pattern", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("shape", pa.string())]))
     for batch in texts:
         out = []
         for i in range(0, len(batch), ROWS_AT_ONCE):
             for text in batch.slice(i, ROWS_AT_ONCE).to_pylist():
                 others = other_mentions(text or "", base_spans(text or ""))
-                out.append([{"pattern": c, "start": a, "end": b} for a, b in others for c in contexts(text, a, b)])
+                out.append([{"pattern": c, "start": a, "end": b, "shape": x} for a, b, x in others for c in contexts(text, a, b)])
         yield pa.array(out, kind)
 
 
@@ -152,8 +211,9 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
     """Stored table of good patterns, learned from all texts: pattern, kind, low (confidence)."""
     spark = docs.sparkSession
     path = scratch_path(spark, "mention-graph")
-    mentions = F.arrow_udf(_mentions, "array<struct<pattern:string,mention:string,kind:string>>")
-    graph = docs.select(F.inline(mentions(F.col(text)))).groupBy("pattern", "mention").agg(F.max("kind").alias("kind"))
+    mentions = F.arrow_udf(_mentions, "array<struct<pattern:string,mention:string,kind:string,shape:string>>")
+    graph = docs.select(F.inline(mentions(F.col(text)))).groupBy("pattern", "mention")
+    graph = graph.agg(F.max("kind").alias("kind"), F.max("shape").alias("shape"))
     graph.write.parquet(path)
     graph = spark.read.parquet(path)
     sizes = graph.groupBy("pattern").agg(F.count("*").alias("n"))
@@ -165,7 +225,7 @@ def learn_patterns(docs: DataFrame, text: str = "text") -> DataFrame:
         p, n, z = F.least(F.col("hits") / F.col("n"), F.lit(1.0)), F.col("n"), 1.645
         low = (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
         good = hits.join(sizes, "pattern").withColumn("low", low).where(F.col("low") >= CONFIDENCE)
-        new = graph.where("kind is null").join(good.select("pattern", F.col("kind").alias("k"), "low"), "pattern")
+        new = graph.where("kind is null").join(good.select("pattern", F.col("kind").alias("k"), "low"), "pattern").where(fits("shape", "k"))
         worth = known.union(new.groupBy("mention", F.col("k").alias("kind")).agg(F.max("low").alias("worth")))
     good.select("pattern", "kind", "low").write.parquet(f"{path}-patterns")
     return spark.read.parquet(f"{path}-patterns")
@@ -186,9 +246,9 @@ def with_spans(docs: DataFrame, patterns: DataFrame, column: str, text: str = "t
     spans = F.arrow_udf(find, SPANS)
     if patterns.isEmpty():
         return docs.withColumn(column, spans(text, F.lit(None).cast("array<struct<kind:string,start:int,end:int>>")))
-    places = F.arrow_udf(_places, "array<struct<pattern:string,start:int,end:int>>")
+    places = F.arrow_udf(_places, "array<struct<pattern:string,start:int,end:int,shape:string>>")
     # Equal texts have equal spans, so a digest of the text stands for it.
-    marked = docs.select(F.md5(text).alias("_digest"), F.inline(places(text))).join(patterns, "pattern")
+    marked = docs.select(F.md5(text).alias("_digest"), F.inline(places(text))).join(patterns, "pattern").where(fits("shape", "kind"))
     best = marked.groupBy("_digest", "start", "end").agg(F.max(F.struct("low", "kind")).alias("best"))
     added = best.groupBy("_digest").agg(F.collect_list(F.struct("best.kind", "start", "end")).alias("_added"))
     joined = docs.withColumn("_digest", F.md5(text)).join(added, "_digest", "left")

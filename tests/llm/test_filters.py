@@ -88,6 +88,19 @@ def test_contexts_reveal_unusual_numbers(spark):
     assert covered.t == "please call me at [PHONE] today"
 
 
+def test_contexts_reveal_loose_forms(spark):
+    """Phone numbers and addresses here are made up."""
+    known = [(i, f"please call me at +1 555 010 {1000 + i} today or write to jane{i}@example.com soon") for i in range(40)]
+    numbers = ["974 555 3436", "(974) 555 - 3437"]
+    addresses = ["jane(at)example.com", "jane@localhost", "jane [at] example [dot] com", "jane at example dot com"]
+    rows = [(100, f"please call me at {x} today", x) for x in numbers]
+    rows += [(100, f"or write to {x} soon", x) for x in addresses]
+    docs = spark.createDataFrame([(*k, None) for k in known] + rows, "doc_id long, text string, hidden string")
+    found = personal_data.with_spans(docs, personal_data.learn_patterns(docs), "s").where("doc_id = 100").collect()
+    got = {(s.kind, r.text[s.start : s.end], r.hidden) for r in found for s in r.s}
+    assert got == {("phone", x, x) for x in numbers} | {("email", x, x) for x in addresses}
+
+
 def test_contexts_count_in_a_large_corpus(spark):
     """Phone numbers here are made up; 2.4 million other contexts surround theirs."""
     words = "transform(sequence(id * 1000, id * 1000 + 999), x -> concat('item', x + 100000))"
