@@ -18,11 +18,14 @@ from keyloom.llm import (
     near_duplicates,
     passage_matching,
     payload_archive,
+    periodic_runs,
     personal_data,
     risk_thresholds,
     rule_ensemble,
     severity,
+    syncmers,
     text_statistics,
+    token_alignment,
 )
 from keyloom.session import scratch_path
 from keyloom.sources.tables import read_table
@@ -167,3 +170,44 @@ def class_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document and over the corpus."""
+    measures = token_alignment.align(
+        read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    return measures.withColumnRenamed("key", "doc_id")
+
+
+def edit_likeness(docs: DataFrame) -> DataFrame:
+    """Fingerprints of ``text`` and ``edited``, and how like the text they find ``edited`` and ``next_text``."""
+    found = docs
+    for column in ("text", "edited", "next_text"):
+        found = syncmers.with_anchors(found, column, f"{column}_anchors")
+    return found.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        syncmers.fingerprint("text_anchors").alias("fingerprint"),
+        syncmers.fingerprint("edited_anchors").alias("edited_fingerprint"),
+        syncmers.likeness("text_anchors", "edited_anchors").alias("near_edited"),
+        syncmers.likeness("text_anchors", "next_text_anchors").alias("near_next"),
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the longest, and digests of all runs and of the text without them."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("f")).select("doc_id", "f.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("a"), (-r.period).alias("b"))))
+    line = lambda r: F.concat(r.start, F.lit(","), r.length, F.lit(","), r.period, F.lit("\n"))
+    return found.withColumn("top", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("top.a")).alias("start"),
+        F.col("top.length").alias("length"),
+        (-F.col("top.b")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.b")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
