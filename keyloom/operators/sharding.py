@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.fnv import DEFAULT_SHARDS, fnv1a64_col, hash_hex, unsigned_mod
+from keyloom.operators.scan import exclusive_prefix
 
 
 def assign_shard(keys: DataFrame, n: int = DEFAULT_SHARDS, key: str = "org") -> DataFrame:
@@ -60,3 +61,37 @@ def approx_distinct_keys(records: DataFrame, n: int = DEFAULT_SHARDS, rsd: float
         .groupBy("shard")
         .agg(F.approx_count_distinct("org", rsd).cast("double").alias("keys_est"))
     )
+
+
+def split_plan(versions: DataFrame, most_rows: int | None = None, n: int = DEFAULT_SHARDS) -> DataFrame:
+    """How to split shards of more than ``most_rows`` rows into sub-files, other shards whole.
+
+    A sub-file holds consecutive rows of its shard in ``seq`` order, so a hot key's rows spread
+    over several and the sub-files joined in order are the shard.  The default limit is twice
+    the mean shard size.  A row's place in its shard comes from counts of blocks of rows, so no
+    task orders a whole shard.  One row per sub-file: shard, part, rows, first_seq, last_seq,
+    top_org (its most frequent key, the smallest of equals) and top_rows.
+    """
+    sized = with_shard(versions.select("seq", "org"), n)
+    if most_rows is None:
+        most_rows = max(1, -(-2 * versions.count() // n))
+    placed = exclusive_prefix(sized, "seq", F.lit(1).cast("long"), "sum", "_place", ["shard"])
+    parts = placed.withColumn("part", F.floor(F.col("_place") / most_rows).cast("int"))
+    per_key = parts.groupBy("shard", "part", "org").agg(
+        F.count("*").alias("_n"), F.min("seq").alias("_first"), F.max("seq").alias("_last")
+    )
+    summed = per_key.groupBy("shard", "part").agg(
+        F.sum("_n").alias("rows"),
+        F.min("_first").alias("first_seq"),
+        F.max("_last").alias("last_seq"),
+        F.min(F.struct((-F.col("_n")).alias("n"), "org")).alias("_top"),
+    )
+    return all_shards(versions.sparkSession, n).join(summed, "shard", "left").select(
+        "shard",
+        F.coalesce("part", F.lit(0)).alias("part"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        "first_seq",
+        "last_seq",
+        F.col("_top.org").alias("top_org"),
+        F.coalesce(-F.col("_top.n"), F.lit(0)).alias("top_rows"),
+    )

@@ -9,6 +9,7 @@ from keyloom.operators import batches as batch_ops
 from keyloom.operators import records as rec
 from keyloom.operators import tables as tbl
 from keyloom.operators import validation as val
+from keyloom.operators.loads import load_ledger
 from keyloom.operators.scan import ordinal
 from keyloom.operators.sharding import with_shard
 from keyloom.plans.sql_common import VERSIONS_SQL
@@ -148,3 +149,18 @@ def list_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.withColumn("change", change).where(F.col("change").isNotNull()).select(
         "list_id", "prev_list_id", "domain", "value", "change", "n_old", "n_new"
     )
+
+
+def daily_load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelope files loaded into the keyed table as they arrived; what each day's load changed.
+
+    The table holds the last record per key of all files; documents that were not loaded are
+    listed in ``rejects`` beside it.
+    """
+    root = scratch_path(spark, "daily_loads")
+    docs = read_table(spark, tables_dir, "feed_docs")
+    env.parse_envelopes(docs).write.parquet(f"{root}/parsed")
+    parsed = spark.read.parquet(f"{root}/parsed")
+    versioned.write_version(env.envelope_rejects(parsed), f"{root}/rejects")
+    tbl.write_sharded(with_shard(envelope_latest(env.envelope_records(parsed))), f"{root}/table", order=("org",))
+    return load_ledger(docs, parsed)

@@ -94,6 +94,24 @@ def shard_file_export(spark: SparkSession, tables_dir: str, n: int = 32) -> Data
     return spark.createDataFrame(written, "shard int, file_name string, records long, bytes long")
 
 
+def shard_file_fetch(spark: SparkSession, tables_dir: str, n: int = 32) -> DataFrame:
+    """The current records of all requested keys, read from the exported shard files they hash to."""
+    path = scratch_path(spark, "shard_fetch")
+    pf.write_shard_files(with_shard(rec.record_versions(read_table(spark, tables_dir, "org_changes")), n), path, n)
+    return pf.fetch_from_shard_files(spark, path, read_table(spark, tables_dir, "probe_keys"), n)
+
+
+SHARD_FILE_FETCH_SQL = f"""
+WITH v AS (SELECT *, CAST({fnv_sql('org')} % 32 AS INT) AS shard FROM ({VERSIONS_SQL}) AS d),
+placed AS (SELECT *, row_number() OVER (PARTITION BY shard ORDER BY seq) - 1 AS position,
+                  row_number() OVER (PARTITION BY org ORDER BY seq DESC) AS newest FROM v),
+k AS (SELECT org, CAST({fnv_sql('org')} % 32 AS INT) AS shard FROM (SELECT DISTINCT org FROM probe_keys) AS p)
+SELECT k.org, k.shard, r.org IS NOT NULL AS found, r.position, r."index", r.name, r.website, r.country, r.description,
+       r.founded, r.industry, r."noEmp"
+FROM k LEFT JOIN placed AS r ON r.org = k.org AND r.newest = 1
+"""
+
+
 def csv_to_proto_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV exports typed and written, in input order, as a protobuf list; read back."""
     from keyloom.plans.csv import typed

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,10 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+# Folders of this process's own committed versions; only these are ever removed.
+_written: set[str] = set()
+
+
 def new_version_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -39,6 +43,7 @@ def commit(spark: SparkSession, root: str, path: str, version: str, properties:
         [(version, path, time.time_ns(), json.dumps(properties, sort_keys=True))], COMMIT_SCHEMA
     )
     entry.coalesce(1).write.mode("append").json(f"{root}/_commits")
+    _written.add(path)
 
 
 def write_version(
@@ -73,3 +78,25 @@ def current(spark: SparkSession, root: str) -> dict:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(current(spark, root)["path"])
+
+
+def remove_superseded(spark: SparkSession, root: str, shards: Iterable[int]) -> list[str]:
+    """Remove what versions before the current one hold of these shards.
+
+    Folders that the current version still uses stay.  Folders that another process wrote
+    stay too and are returned.
+    """
+    entries = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").select("path").collect()
+    used = set(current(spark, root)["shard_folders"].values())
+    old = {(e.path, f"{e.path}/shard={s}") for e in entries for s in shards}
+    left = []
+    for version, folder in sorted(old):
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if folder in used or not files.exists(target):
+            continue
+        if version in _written:
+            files.delete(target, True)
+        else:
+            left.append(folder)
+    return left

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyloom.functions.protobuf import encode_record, list_element, map_entry, split_list, split_map
+from keyloom.functions.protobuf import decode_record_col, encode_record, list_element, map_entry, split_list, split_map
+from keyloom.operators.sharding import with_shard
+from keyloom.schema import INT_FIELDS, RECORD_FIELDS
 from keyloom.sinks import binary_parts
 
 ELEMENTS_AT_ONCE = 5_000
@@ -37,6 +39,35 @@ def write_map(keyed: DataFrame, path: str, parts: int | None = None) -> list:
     return binary_parts.write_parts(ranged, path)
 
 
+def shard_file(path: str, shard: int) -> str:
+    return f"{path}/Org{shard}.pro"
+
+
+def fetch_from_shard_files(spark: SparkSession, path: str, keys: DataFrame, n: int = 32) -> DataFrame:
+    """The last record of each distinct key in the shard files, misses included.
+
+    Only files that a key hashes to are opened; one that is missing or damaged fails the job.
+    Returns org, shard, found, position (in the file, from 0) and the other fields.
+    """
+    wanted = with_shard(keys.select(F.coalesce("org", F.lit("")).alias("org")).distinct(), n)
+    # No more numbers than there are files.
+    touched = sorted(r.shard for r in wanted.select("shard").distinct().collect())
+    others = [f for f in RECORD_FIELDS if f != "org"]
+    if not touched:
+        empty = ", ".join(f"{f} {'int' if f in INT_FIELDS else 'string'}" for f in others)
+        return spark.createDataFrame([], f"org string, shard int, found boolean, position long, {empty}")
+    elements = read_elements(spark, [shard_file(path, s) for s in touched])
+    stored = elements.select("element", decode_record_col("payload").alias("d"))
+    sound = F.when(F.col("d.ok"), F.col("d.org")).otherwise(F.raise_error(F.lit("a shard file holds a damaged record")))
+    last = stored.groupBy(sound.alias("org")).agg(
+        F.max(F.struct("element", *[F.col(f"d.{f}").alias(f) for f in others])).alias("r")
+    )
+    found = wanted.join(last, "org", "left")
+    return found.select(
+        "org", "shard", F.col("r").isNotNull().alias("found"), F.col("r.element").alias("position"), *[F.col(f"r.{f}") for f in others]
+    )
+
+
 def write_shard_files(records: DataFrame, path: str, n: int = 32) -> list:
     """Write ``Org<n>.pro`` for every shard, empty shards included, records in seq order."""
     encoded = records.select("shard", "seq", encode_record().alias("_p"))
@@ -77,8 +108,8 @@ def _split_files(batches: Iterator[pa.RecordBatch], as_map: bool) -> Iterator[pa
                 )
 
 
-def read_elements(spark: SparkSession, path: str, as_map: bool = False) -> DataFrame:
-    """(file_name, element, key, payload) of every list element or map entry.
+def read_elements(spark: SparkSession, path: str | list[str], as_map: bool = False) -> DataFrame:
+    """Of a folder's ``.pro`` files or of listed files, (file_name, element, key, payload) of every list element or map entry.
 
     A file that is not a valid list or map fails the job.  Each part file is one
     input row; ``write_list`` and ``write_map`` bound their size.
