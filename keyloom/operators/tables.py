@@ -35,6 +35,7 @@ def write_sharded(
     order: Sequence[str] = ("seq",),
     keep: dict | None = None,
     max_records_per_file: int | None = None,
+    properties: dict | None = None,
 ) -> dict:
     """Write rows (with a ``shard`` column) as a new version; all n shards exist.
 
@@ -49,7 +50,7 @@ def write_sharded(
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
-    props = {"shards": n, "shard_folders": _folders(rows, root, version, n, keep or {})}
+    props = {"shards": n, "shard_folders": _folders(rows, root, version, n, keep or {}), **(properties or {})}
     versioned.commit(spark, root, path, version, props)
     return {"version": version, "path": path, **props}
 
@@ -176,3 +177,24 @@ def refresh_shards(spark: SparkSession, root: str, load: DataFrame) -> dict:
     merged = with_shard(merge_latest(existing, load.drop("shard")), n)
     keep = {s: meta["shard_folders"][str(s)] for s in range(n) if s not in touched}
     return write_sharded(merged, root, n, keep=keep)
+
+
+def upsert_shards(spark: SparkSession, root: str, load: DataFrame, order: Sequence[str], properties: dict | None = None) -> dict:
+    """Merge records into a keyed table, rewriting only the shards that they touch.
+
+    Of equal keys the record with the highest ``order`` columns stays, whether it was stored or
+    is new, so a load that is merged again or late changes nothing.  What the rewritten shards
+    held before is removed, as far as this process wrote it.
+    """
+    meta = versioned.current(spark, root)
+    n = int(meta["shards"])
+    # No more numbers than there are shards.
+    touched = {r.shard for r in with_shard(load.select("org").distinct(), n).select("shard").distinct().collect()}
+    stored = read_shards(spark, root, touched)
+    rest = [c for c in stored.columns if c not in ("org", "shard", *order)]
+    both = stored.drop("shard").unionByName(load.select(*order, "org", *rest))
+    newest = both.groupBy("org").agg(F.max(F.struct(*order, *rest)).alias("r")).select("org", "r.*")
+    keep = {s: meta["shard_folders"][str(s)] for s in range(n) if s not in touched}
+    written = write_sharded(with_shard(newest, n), root, n, order=("org",), keep=keep, properties=properties)
+    versioned.remove_folders(spark, {meta["shard_folders"][str(s)] for s in touched})
+    return written

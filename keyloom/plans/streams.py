@@ -69,6 +69,12 @@ def stream_to_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def stream_restart_audit(spark: SparkSession, tables_dir: str, first: int | None = None) -> DataFrame:
+    """Whether a stopped and resumed run of both document streams stores what an uninterrupted one does."""
+    docs = read_table(spark, tables_dir, "feed_docs")
+    return jobs.restart_audit(spark, docs, _lists(spark, tables_dir), scratch_path(spark, "restart_audit"), first)
+
+
 # A stream must end where the batch job ends, so the reference statements are the batch ones.
 STREAM_VALIDATE_SQL = VALIDATION_SUMMARY_SQL
 STREAM_UPSERT_SQL = LATEST_SQL

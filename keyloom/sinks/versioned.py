@@ -80,23 +80,35 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(current(spark, root)["path"])
 
 
-def remove_superseded(spark: SparkSession, root: str, shards: Iterable[int]) -> list[str]:
-    """Remove what versions before the current one hold of these shards.
+def history(spark: SparkSession, root: str) -> list[dict]:
+    """All committed versions, oldest first; none if the table does not exist yet."""
+    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/_commits")
+    if not log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+        return []
+    entries = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").orderBy("version").collect()
+    return [{"version": e.version, "path": e.path, **json.loads(e.properties)} for e in entries]
 
-    Folders that the current version still uses stay.  Folders that another process wrote
-    stay too and are returned.
-    """
-    entries = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").select("path").collect()
-    used = set(current(spark, root)["shard_folders"].values())
-    old = {(e.path, f"{e.path}/shard={s}") for e in entries for s in shards}
+
+def remove_folders(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Remove folders of versions that this process wrote; others stay and are returned."""
     left = []
-    for version, folder in sorted(old):
+    for folder in sorted(folders):
         target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if folder in used or not files.exists(target):
+        if not files.exists(target):
             continue
-        if version in _written:
+        if folder.rsplit("/", 1)[0] in _written:
             files.delete(target, True)
         else:
             left.append(folder)
     return left
+
+
+def remove_superseded(spark: SparkSession, root: str, shards: Iterable[int]) -> list[str]:
+    """Remove what versions before the current one hold of these shards and it does not use.
+
+    Folders that another process wrote stay and are returned.
+    """
+    *_, newest = versions = history(spark, root)
+    old = {f"{v['path']}/shard={s}" for v in versions for s in shards}
+    return remove_folders(spark, old - set(newest["shard_folders"].values()))

@@ -2,7 +2,6 @@
 
 Every job runs with a checkpoint, so a stopped job resumes where it left off.
 Outputs go either to Spark's exactly-once file sink or through ``foreachBatch``
-writes keyed by the micro-batch id (a replayed batch overwrites its own output),
-and totals are computed from stored rows de-duplicated by their arrival key, so
-a replay never counts twice.
+writes that name their micro-batch, so one that is delivered again replaces or
+repeats what it stored and never counts twice.
 """

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.operators import batches as batch_ops
 from keyloom.operators import records as rec
 from keyloom.operators import tables as tbl
 from keyloom.operators import validation as val
@@ -15,6 +17,7 @@ from keyloom.operators.sharding import with_shard
 from keyloom.schema import RECORD_FIELDS
 from keyloom.sinks import versioned
 from keyloom.sources import json_envelopes as env
+from keyloom.streaming import commits
 
 COMMIT_RECORDS = 10_000
 
@@ -27,10 +30,11 @@ def file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> D
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def run_to_files(stream: DataFrame, out: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -77,26 +81,19 @@ def stream_validate(spark: SparkSession, changes_path: str, lists: DataFrame, ro
 
 
 def stream_upsert(spark: SparkSession, changes_path: str, root: str, commit_records: int = COMMIT_RECORDS) -> DataFrame:
-    """Upsert streamed versions in commits of ``commit_records``; the table as it ends up.
+    """Upsert streamed versions into ``table`` in commits of ``commit_records``; the table as it ends up.
 
-    Each micro-batch is cut into commits by arrival rank and each commit is written
-    to its own folder named by batch id and commit number, so a replayed batch
-    rewrites the same folders.  When the input ends, the highest seq per key over all
-    commits becomes the keyed table in ``table``, so replays are not stored twice there.
+    The table is current after every commit, and the remainder is committed when the input ends.
     """
+    stream = file_stream(spark, changes_path).select("seq", *rec.record_columns())
+    commits.start(spark.createDataFrame([], stream.schema), root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versions = rec.record_versions(batch)
-        ranked = batch_ops.arrival_rank(versions).withColumn(
-            "commit", F.floor(F.col("_rank") / F.lit(commit_records)).cast("long")
-        ).drop("_rank")
-        ranked.write.mode("overwrite").partitionBy("commit").parquet(f"{root}/commits/batch={batch_id}")
+        commits.upsert_batch(batch, root, batch_id, ["seq"], commit_records)
 
-    run_batches(file_stream(spark, changes_path), handle, f"{root}/_checkpoint")
-    stored = spark.read.parquet(f"{root}/commits")
-    latest = rec.latest_by_key(stored.drop("batch", "commit"))
-    tbl.write_sharded(with_shard(latest), f"{root}/table")
-    return tbl.read_shards(spark, f"{root}/table").select(*latest.columns)
+    run_batches(stream, handle, f"{root}/_checkpoint")
+    commits.flush(spark, root, ["seq"], commit_records)
+    return tbl.read_shards(spark, f"{root}/table").select(*RECORD_FIELDS, "seq")
 
 
 def stream_sharded_write(spark: SparkSession, changes_path: str, root: str) -> DataFrame:
@@ -134,55 +131,142 @@ def stream_lookup(spark: SparkSession, probes_path: str, table_root: str, root:
     return spark.read.parquet(f"{root}/answers").dropDuplicates(["probe_id"])
 
 
-def stream_to_keyed_table(
-    spark: SparkSession, docs_path: str, lists: DataFrame, root: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Envelopes streamed through validation into the keyed table.
+def _add_counts(batch_counts: DataFrame, path: str, batch_id: int) -> None:
+    """Store the running found and not-found counts as they stand after a micro-batch."""
+    spark = batch_counts.sparkSession
+    before = [v["path"] for v in versioned.history(spark, path) if v["batch"] < batch_id]
+    total = batch_counts.unionByName(spark.read.parquet(before[-1])) if before else batch_counts
+    summed = total.groupBy("domain").agg(F.sum("found").alias("found"), F.sum("not_found").alias("not_found"))
+    versioned.write_version(summed, path, properties={"batch": batch_id})
+
+
+def _each_batch_once(spark: SparkSession, path: str) -> DataFrame:
+    """What micro-batches stored at ``path``; of one delivered again, the last delivery."""
+    kept = {v["batch"]: v["path"] for v in versioned.history(spark, path)}
+    return spark.read.parquet(*kept.values())
 
-    The lists are stored first.  Each micro-batch's records and flags are
-    committed in groups of 10,000 under their batch id.  Returns (keyed table,
-    validation counts, table statistics); the last two are stored in ``counts`` and
-    ``statistics`` beside the table.
+
+def _validated_documents(
+    spark: SparkSession, docs_path: str, lists: DataFrame, root: str, on_records, after_batch=lambda batch_id: None
+) -> None:
+    """Stream envelope documents: parsed once, checked, counted and handed to ``on_records``.
+
+    Running counts are in ``counts`` and documents that were not loaded in ``rejects``.
     """
-    versioned.write_version(lists, f"{root}/domains", partition_by=("domain",))
-    stored_lists = versioned.read_current(spark, f"{root}/domains")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = env.envelope_records(env.parse_envelopes(batch))
-        flagged = val.validation_flags(records, stored_lists)
-        ordered = ordinal(flagged, ["file_name", "position"], out="_rank")
-        ordered.withColumn("commit", F.floor(F.col("_rank") / F.lit(COMMIT_RECORDS)).cast("long")).drop(
-            "_rank"
-        ).write.mode("overwrite").partitionBy("commit").parquet(f"{root}/commits/batch={batch_id}")
-        env.envelope_rejects(env.parse_envelopes(batch)).write.mode("overwrite").parquet(
-            f"{root}/rejects/batch={batch_id}"
-        )
+        path = versioned.write_version(env.parse_envelopes(batch), f"{root}/parsed", properties={"batch": batch_id})
+        parsed = spark.read.parquet(path)
+        records = env.envelope_records(parsed)
+        versioned.write_version(env.envelope_rejects(parsed), f"{root}/rejects", properties={"batch": batch_id})
+        _add_counts(val.validation_summary(records, lists), f"{root}/counts", batch_id)
+        on_records(records, batch_id)
+        after_batch(batch_id)
 
     run_batches(file_stream(spark, docs_path), handle, f"{root}/_checkpoint")
-    stored = spark.read.parquet(f"{root}/commits").dropDuplicates(["file_name", "position"])
-    packed = F.struct("file_name", "position", *[c for c in RECORD_FIELDS if c != "org"])
-    keyed = stored.groupBy("org").agg(F.max(packed).alias("_r")).select(
-        *[F.col("org") if c == "org" else F.col(f"_r.{c}").alias(c) for c in RECORD_FIELDS]
+
+
+def stream_to_keyed_table(
+    spark: SparkSession, docs_path: str, lists: DataFrame, root: str, commit_records: int = COMMIT_RECORDS, after_batch=lambda batch_id: None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Envelopes streamed through validation into the keyed table.
+
+    The lists are stored first.  The table is committed every ``commit_records`` records and
+    when the input ends.  Returns (keyed table, validation counts, table statistics), stored
+    under ``root`` in ``table``, ``counts`` and ``statistics``; ``rejects`` lists documents that
+    were not loaded.  ``after_batch`` is called when a micro-batch is done but not yet marked so.
+    """
+    order = ["file_name", "position"]
+    if not versioned.history(spark, f"{root}/domains"):
+        versioned.write_version(lists, f"{root}/domains", partition_by=("domain",))
+    commits.start(env.envelope_records(spark.createDataFrame([], env.ENVELOPE_SCHEMA)), root)
+    _validated_documents(
+        spark,
+        docs_path,
+        versioned.read_current(spark, f"{root}/domains"),
+        root,
+        lambda records, batch_id: commits.upsert_batch(records, root, batch_id, order, commit_records),
+        after_batch,
     )
-    tbl.write_sharded(with_shard(keyed), f"{root}/table", order=("org",))
+    commits.flush(spark, root, order, commit_records)
     table = tbl.read_shards(spark, f"{root}/table").select(*RECORD_FIELDS)
-    counts = _stored(val.validation_counts(stored), f"{root}/counts")
-    return table, counts, _stored(bucket_stats(encode_payloads(table)), f"{root}/statistics")
+    statistics = _stored(bucket_stats(encode_payloads(table)), f"{root}/statistics")
+    return table, versioned.read_current(spark, f"{root}/counts"), statistics
 
 
-def stream_to_shards(spark: SparkSession, docs_path: str, lists: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+def stream_to_shards(
+    spark: SparkSession, docs_path: str, lists: DataFrame, root: str, after_batch=lambda batch_id: None
+) -> tuple[DataFrame, DataFrame]:
     """Envelopes streamed and validated; the 32-shard table written when input ends.
 
     Returns (shard table rows, validation counts); the counts are stored in ``counts``
     and the documents that were not loaded in ``rejects`` beside the table.  ``seq`` is the input position
     over accepted records in (file_name, position) order.
     """
-    parsed = env.parse_envelopes(file_stream(spark, docs_path))
-    flagged = val.validation_flags(env.envelope_records(parsed), lists)
-    run_to_files(flagged, f"{root}/staged", f"{root}/_checkpoint")
-    run_to_files(env.envelope_rejects(parsed), f"{root}/rejects", f"{root}/_checkpoint-rejects")
-    staged = spark.read.parquet(f"{root}/staged").dropDuplicates(["file_name", "position"])
+    _validated_documents(spark, docs_path, lists, root, lambda records, batch_id: None, after_batch)
+    staged = env.envelope_records(_each_batch_once(spark, f"{root}/parsed"))
     ordered = ordinal(staged, ["file_name", "position"], out="seq")
     tbl.write_sharded(with_shard(ordered.select(*RECORD_FIELDS, "seq")), f"{root}/table")
     table = tbl.read_shards(spark, f"{root}/table").select(*RECORD_FIELDS, "shard", "seq")
-    return table, _stored(val.validation_counts(staged), f"{root}/counts")
+    return table, versioned.read_current(spark, f"{root}/counts")
+
+
+class Stopped(Exception):
+    """Raised by the restart audit to stop a stream before its last micro-batch is marked done."""
+
+
+def _differences(stream: str, stored: str, once: DataFrame, resumed: DataFrame) -> DataFrame:
+    """Rows that only one of two tables holds; a repeated row counts each time."""
+    sides = once.withColumn("_d", F.lit(1)).unionByName(resumed.withColumn("_d", F.lit(-1)))
+    rows = sides.groupBy(*once.columns).agg(F.sum("_d").alias("_more"), F.count_if(F.col("_d") == 1).alias("_once"), F.count("*").alias("_all"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return rows.agg(
+        total("_once").alias("rows_once"),
+        total(F.col("_all") - F.col("_once")).alias("rows_resumed"),
+        total(F.greatest("_more", F.lit(0))).alias("missing"),
+        total(F.greatest(-F.col("_more"), F.lit(0))).alias("extra"),
+    ).select(F.lit(stream).alias("stream"), F.lit(stored).alias("stored"), "*")
+
+
+def restart_audit(spark: SparkSession, docs: DataFrame, lists: DataFrame, root: str, first: int | None = None) -> DataFrame:
+    """Compare every table of an uninterrupted run of both document streams with a stopped one.
+
+    The second run gets the first ``first`` documents in input order (half of them by default),
+    stops before its last micro-batch is marked done, and resumes with that micro-batch delivered
+    again and the other documents after it.  One row per stream and stored table.
+    """
+    placed = ordinal(docs.withColumn("_one", F.lit(0)), ["file_name", "_one"], out="_place").drop("_one")
+    first = docs.count() // 2 if first is None else first
+    feeds = {}
+    for name in ("once", "resumed"):
+        feeds[name] = f"{root}/feed-{name}"
+        head = placed if name == "once" else placed.where(F.col("_place") < first)
+        head.drop("_place").repartitionByRange(2, "file_name").write.parquet(feeds[name])
+    runs = {"stream_to_keyed_table": stream_to_keyed_table, "stream_to_shards": stream_to_shards}
+
+    def stop(batch_id: int) -> None:
+        if batch_id == last:
+            raise Stopped
+
+    last = len(spark.read.parquet(feeds["resumed"]).inputFiles()) - 1
+    for stream, run in runs.items():
+        run(spark, feeds["once"], lists, f"{root}/once/{stream}")
+        try:
+            run(spark, feeds["resumed"], lists, f"{root}/resumed/{stream}", after_batch=stop)
+        except StreamingQueryException as error:
+            if Stopped.__name__ not in str(error):
+                raise
+    placed.where(F.col("_place") >= first).drop("_place").write.mode("append").parquet(feeds["resumed"])
+    parts = []
+    for stream, run in runs.items():
+        run(spark, feeds["resumed"], lists, f"{root}/resumed/{stream}")
+        both = [f"{root}/{name}/{stream}" for name in ("once", "resumed")]
+        tables = {
+            "records": [tbl.read_shards(spark, f"{r}/table") for r in both],
+            "counts": [versioned.read_current(spark, f"{r}/counts") for r in both],
+            "rejects": [_each_batch_once(spark, f"{r}/rejects") for r in both],
+        }
+        if stream == "stream_to_keyed_table":
+            tables["domain_lists"] = [versioned.read_current(spark, f"{r}/domains") for r in both]
+        parts += [_differences(stream, stored, *pair) for stored, pair in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
