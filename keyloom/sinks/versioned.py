@@ -2,7 +2,7 @@
 
 Each write goes to a new version folder under the table root.  Only after the
 data is fully written is a commit entry appended to ``<root>/_commits`` (one small
-JSON file per commit, written by Spark).  Readers take the newest committed
+JSON file per commit, renamed into place when it is whole).  Readers take the newest committed
 version, so they see the old table or the new one, never a mix, and a failed
 write leaves the previous version in place.  Commit entries carry table
 properties such as the shard count.
@@ -37,12 +37,20 @@ def new_version_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The session's file system for a path, and the path as it takes it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
 def commit(spark: SparkSession, root: str, path: str, version: str, properties: dict) -> None:
     """Append one commit entry pointing at a fully written version folder."""
-    entry = spark.createDataFrame(
-        [(version, path, time.time_ns(), json.dumps(properties, sort_keys=True))], COMMIT_SCHEMA
-    )
-    entry.coalesce(1).write.mode("append").json(f"{root}/_commits")
+    entry = {"version": version, "path": path, "committed_at": time.time_ns(), "properties": json.dumps(properties, sort_keys=True)}
+    files, own = _file_system(spark, f"{root}/_commits/_{version}")
+    out = files.create(own)
+    out.write(bytearray(json.dumps(entry).encode()))
+    out.close()
+    files.rename(own, _file_system(spark, f"{root}/_commits/{version}.json")[1])
     _written.add(path)
 
 
@@ -82,8 +90,8 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 def history(spark: SparkSession, root: str) -> list[dict]:
     """All committed versions, oldest first; none if the table does not exist yet."""
-    log = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/_commits")
-    if not log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(log):
+    files, log = _file_system(spark, f"{root}/_commits")
+    if not files.exists(log):
         return []
     entries = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").orderBy("version").collect()
     return [{"version": e.version, "path": e.path, **json.loads(e.properties)} for e in entries]
@@ -93,8 +101,7 @@ def remove_folders(spark: SparkSession, folders: Iterable[str]) -> list[str]:
     """Remove folders of versions that this process wrote; others stay and are returned."""
     left = []
     for folder in sorted(folders):
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files, target = _file_system(spark, folder)
         if not files.exists(target):
             continue
         if folder.rsplit("/", 1)[0] in _written:
