@@ -8,12 +8,11 @@ cannot matter, so a run stops early.
 
 Bands of registers put similar texts into shared buckets.  Texts with the same words are
 one node throughout, so copies never multiply.  In each bucket one text leads and all
-others are compared with it.  Texts that are then in no leader's class elect new leaders,
-more in each round, who are compared with every member of other classes, until each class
-in each bucket has had a leader.  A group of near copies so costs comparisons in proportion
-to its size.  Two classes may still be linked by texts that never led; where a bucket holds
-several classes, such texts are compared if they share one of their rarest runs, which all
-similar texts do.  The similarity of each candidate pair is computed exactly from all runs.
+others are compared with it, which costs comparisons in proportion to the bucket's size and
+joins most near copies.  Where a bucket then still holds several classes, their texts are
+compared if they share one of their rarest runs, early enough in both for the similarity that
+is asked for.  A variant's own runs are its rarest, so variants that differ too much from all
+others meet nobody.  The similarity of each candidate pair is computed exactly from all runs.
 
 Words ignore the case of A to Z.  A text of fewer than five words is one run.  A null,
 empty or blank text is like no other.
@@ -37,7 +36,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 BAND_REGISTERS = 5
-SMALL_BUCKET = 12
 ROWS_AT_ONCE = 250
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -175,10 +173,10 @@ _counted_runs.__annotations__ = {"texts": pa.Array, "return": pa.Array}
 def rare_run_pairs(texts: DataFrame, path: str, similarity: float) -> DataFrame:
     """(a, b) of digests from different components that can reach ``similarity``.
 
-    ``texts`` has digest, component and runs.  The similarity of two texts is at most the
-    share of either text's runs that the other has too.  So with all runs in one order, the
-    first shared run has no more than 1 - ``similarity`` of each text's runs before it.  The
-    order starts with the rarest runs, which bring the fewest texts together.
+    ``texts`` has digest, component and runs.  All runs are put in one order, the rarest first,
+    because they bring the fewest texts together.  Let p and q be the shares of two texts'
+    runs from the first shared run on: their similarity is at most 1 / (1/p + 1/q - 1).  Pairs
+    that no shared run allows are not compared.
     """
     counted = F.arrow_udf(_counted_runs, "array<struct<run:bigint,share:double>>")
     texts.select("digest", F.xxhash64("component").alias("side"), F.inline(counted("runs"))).write.parquet(f"{path}/counted")
@@ -186,12 +184,16 @@ def rare_run_pairs(texts: DataFrame, path: str, similarity: float) -> DataFrame:
     spread = runs.groupBy("run").agg(F.count("*").alias("texts"), (F.min("side") != F.max("side")).alias("crosses"))
     order = Window.partitionBy("digest").orderBy("texts", "run").rowsBetween(Window.unboundedPreceding, -1)
     ranked = runs.join(spread, "run").withColumn("before", F.coalesce(F.sum("share").over(order), F.lit(0.0)))
-    ranked.where((F.col("before") <= 1 - similarity + 1e-9) & F.col("crosses")).select("digest", "side", "run").write.parquet(
-        f"{path}/rare"
-    )
+    # What a text adds to 1/p + 1/q - 1; nobody's partner adds less than nothing.
+    cost = 1 / (1 - F.col("before")) - 1
+    most = 1 / similarity - 1 + 1e-9
+    ranked.withColumn("cost", cost).where((F.col("cost") <= most) & F.col("crosses")).select(
+        "digest", "side", "run", "cost"
+    ).write.parquet(f"{path}/rare")
     rare = texts.sparkSession.read.parquet(f"{path}/rare")
-    other = rare.select("run", F.col("digest").alias("b"), F.col("side").alias("other"))
-    return rare.withColumnRenamed("digest", "a").join(other, "run").where("side < other").select("a", "b").distinct()
+    other = rare.select("run", F.col("digest").alias("b"), F.col("side").alias("other"), F.col("cost").alias("more"))
+    allowed = (F.col("side") < F.col("other")) & (F.col("cost") + F.col("more") <= most)
+    return rare.withColumnRenamed("digest", "a").join(other, "run").where(allowed).select("a", "b").distinct()
 
 
 def similar_pairs(nodes: DataFrame, texts: DataFrame, path: str, similarity: float = SIMILARITY) -> DataFrame:
@@ -213,7 +215,7 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, path: str, similarity: flo
     known.groupBy("digest").agg(F.first("runs").alias("runs")).join(met, "digest").write.parquet(f"{path}/runs")
     runs = spark.read.parquet(f"{path}/runs")
     members.join(runs.select("digest", "rank"), "digest").write.parquet(f"{path}/members")
-    members = spark.read.parquet(f"{path}/members").withColumn("component", F.col("digest"))
+    members = spark.read.parquet(f"{path}/members")
 
     def measured(pairs: DataFrame) -> DataFrame:
         """The pairs that are similar enough."""
@@ -221,42 +223,21 @@ def similar_pairs(nodes: DataFrame, texts: DataFrame, path: str, similarity: flo
         both = left.join(runs.select(F.col("digest").alias("b"), F.col("runs").alias("y")), "b")
         return both.select("a", "b", measure("x", "y").alias("similarity")).where(F.col("similarity") >= similarity)
 
-    waiting, leaders, turn = members, 1, 0
-    chance = (F.xxhash64("digest") / 2.0**64) + 0.5
-    while not waiting.isEmpty():
-        groups = waiting.groupBy("bucket").agg(F.count("*").alias("left"), F.min("rank").alias("first"))
-        leads = F.col("rank") == F.col("first")
-        if turn:
-            leads |= (F.col("left") <= SMALL_BUCKET) | (chance < leaders / F.col("left"))
-        waiting.join(groups, "bucket").where(leads).select(
-            "bucket", F.col("digest").alias("leader"), F.col("component").alias("led")
-        ).write.parquet(f"{path}/leaders/turn={turn}")
-        lead = spark.read.parquet(f"{path}/leaders/turn={turn}")
-        meetings = members.join(lead, "bucket").where("component != led")
-        pairs = meetings.select(F.least("digest", "leader").alias("a"), F.greatest("digest", "leader").alias("b")).distinct()
-        measured(pairs).write.parquet(f"{path}/links/turn={turn}")
-        components = connected_components(spark.read.parquet(f"{path}/links"), "a", "b").withColumnRenamed("node", "digest")
-        members = members.drop("component").join(components, "digest", "left").withColumn(
-            "component", F.coalesce("component", "digest")
-        )
-        # Two texts of a bucket have met; in others, classes without a leader so far go on.
-        led = spark.read.parquet(f"{path}/leaders").select("bucket", F.col("leader").alias("digest"))
-        members.write.parquet(f"{path}/members-{turn}")
-        members = spark.read.parquet(f"{path}/members-{turn}")
-        settled = members.join(led, ["bucket", "digest"], "left_semi").select("bucket", "component").distinct()
-        members.where("size > 2").join(settled, ["bucket", "component"], "left_anti").write.parquet(f"{path}/waiting-{turn}")
-        waiting = spark.read.parquet(f"{path}/waiting-{turn}")
-        leaders, turn = leaders * 10, turn + 1
-    if not turn:
-        return nodes.select(F.col("digest").alias("a"), F.col("digest").alias("b")).limit(0)
-    # Leaders have met their whole bucket, and in a small one all texts but one class have led.
-    unled = members.where(F.col("size") > SMALL_BUCKET).join(led, ["bucket", "digest"], "left_anti")
-    mixed = unled.groupBy("bucket").agg(F.min(F.xxhash64("component")).alias("x"), F.max(F.xxhash64("component")).alias("y"))
-    unled.join(mixed.where("x != y"), "bucket").select("digest", "component").distinct().write.parquet(f"{path}/unmet")
+    first = members.groupBy("bucket").agg(F.min("rank").alias("first")).select("bucket", F.col("first.digest").alias("leader"))
+    meetings = members.join(first, "bucket").where("digest != leader")
+    pairs = meetings.select(F.least("digest", "leader").alias("a"), F.greatest("digest", "leader").alias("b")).distinct()
+    measured(pairs).write.parquet(f"{path}/links/turn=0")
+    components = connected_components(spark.read.parquet(f"{path}/links"), "a", "b").withColumnRenamed("node", "digest")
+    met = members.drop("rank").join(components, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
+    # Where a bucket holds several classes, texts that did not lead have not met yet.
+    unled = met.where("size > 2").join(first.withColumnRenamed("leader", "digest"), ["bucket", "digest"], "left_anti")
+    side = F.xxhash64("component")
+    mixed = unled.groupBy("bucket").agg(F.min(side).alias("x"), F.max(side).alias("y")).where("x != y")
+    unled.join(mixed, "bucket").select("digest", "component").distinct().write.parquet(f"{path}/unmet")
     unmet = spark.read.parquet(f"{path}/unmet")
     if not unmet.isEmpty():
         pairs = rare_run_pairs(unmet.join(runs.select("digest", "runs"), "digest"), path, similarity)
-        measured(pairs).write.parquet(f"{path}/links/turn={turn}")
+        measured(pairs).write.parquet(f"{path}/links/turn=1")
     return spark.read.parquet(f"{path}/links").select("a", "b").distinct()
 
 
@@ -310,10 +291,11 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
     grouped = spark.read.parquet(path)
     first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "row"))
     chosen = grouped.groupBy("class_key").agg(first.alias("first")).select("first.row")
-    decided = grouped.groupBy("row").agg(F.count("*").alias("_copies")).join(
-        chosen.select("row", F.lit(True).alias("_chosen")).distinct(), "row", "left"
+    decided = grouped.groupBy("row").agg(F.count("*").alias("copies")).join(
+        chosen.select("row", F.lit(True).alias("chosen")).distinct(), "row", "left"
     )
-    marked = docs.withColumn("_row", row_hash(key, text)).join(decided.withColumnRenamed("row", "_row"), "_row", "left")
-    stay = marked.where(F.col("_copies").isNull() | (F.col("_chosen") & (F.col("_copies") == 1)))
-    repeated = marked.where(F.col("_chosen") & (F.col("_copies") > 1)).dropDuplicates(["_row"])
-    return stay.union(repeated).select(*docs.columns)
+    # Documents stay whole in one column, so none of theirs can clash with these.
+    marked = docs.select(F.struct("*").alias("doc"), row_hash(key, text).alias("row")).join(decided, "row", "left")
+    stay = marked.where(F.col("copies").isNull() | (F.col("chosen") & (F.col("copies") == 1)))
+    repeated = marked.where(F.col("chosen") & (F.col("copies") > 1)).dropDuplicates(["row"])
+    return stay.union(repeated).select("doc.*")
