@@ -36,17 +36,20 @@ def pack(
     key: str = "doc_id",
     text: str = "text",
     longest: int = LONGEST,
+    keep_encoder: bool = True,
 ) -> DataFrame:
     """One row per piece: key, start, length, doc_tokens, bucket, sequence_id, offset, ids.
 
     ``sequence_id`` is unique within one result; write the result before reading it twice.
+    Without ``keep_encoder`` workers free the tokenizer's memory after each task, for jobs
+    that go on with other work.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
     definition = ship(docs.sparkSession, tokenizer_file)
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, encoded in encoded_rows(batches, definition.value, end_id):
+        for keys, encoded in encoded_rows(batches, definition.value, end_id, keep_encoder):
             rows = []
             for k, ids in zip(keys, encoded):
                 start, n = 0, len(ids) // 4

@@ -129,11 +129,12 @@ def worker_encoder(definition: str) -> WordEncoder:
 
 
 def encoded_rows(
-    batches: Iterable[pa.RecordBatch], definition: str, end_id: int | None
+    batches: Iterable[pa.RecordBatch], definition: str, end_id: int | None, keep_encoder: bool = True
 ) -> Iterator[tuple[list, list[bytes]]]:
     """(keys, ids) of some rows at a time, from batches of (key, text).
 
-    A null text counts as an empty one.  ``end_id`` is appended to each document.
+    A null text counts as an empty one.  ``end_id`` is appended to each document.  Unless
+    ``keep_encoder``, the worker forgets the encoder and its words when the batches end.
     """
     encoder = worker_encoder(definition)
     end = _little_endian([end_id]) if end_id is not None else b""
@@ -144,3 +145,5 @@ def encoded_rows(
         for a, b in zip(cuts, cuts[1:]):
             if a < b:
                 yield batch.column(0)[a:b].to_pylist(), [ids + end for ids in encoder.encode(texts[a:b])]
+    if not keep_encoder:
+        sys.modules["keyloom_worker_state"].encoder = None

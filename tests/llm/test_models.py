@@ -33,3 +33,12 @@ def test_pipeline_keeps_columns_and_takes_odd_rows(spark, odd):
         assert stage(spark, docs, odd).columns == docs.columns, name
         assert stage(spark, docs.limit(0), odd).count() == 0, name
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_stages_keep_columns_named_like_their_own(spark, odd):
+    names = ["doc", "severity", "_matches", "matches", "spans", "_row", "row", "chosen", "digest"]
+    docs = spark.read.parquet(f"{odd}/documents.parquet").limit(40).selectExpr("*", *[f"'mine' as {n}" for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, odd)
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.select(names).distinct().collect()} == {("mine",) * len(names)}
