@@ -17,10 +17,15 @@ from keyloom.session import scratch_path
 from keyloom.sources.tables import read_table
 
 
+def whole(docs: DataFrame) -> DataFrame:
+    """(doc, text): each document in one column, so that no column of a stage clashes with one of its own."""
+    return docs.select(F.struct("*").alias("doc"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not likely to be abusive."""
     model = severity.fit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    return docs.withColumn("_severity", model.severity("text")).where("_severity.toxic < 0.5").select(*docs.columns)
+    return whole(docs).withColumn("severity", model.severity("text")).where("severity.toxic < 0.5").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,21 +35,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any benchmark item."""
-    found = passage_matching.with_matches(docs, read_table(spark, tables_dir, "benchmark"), "_matches")
-    return found.where(F.size("_matches") == 0).select(*docs.columns)
+    found = passage_matching.with_matches(whole(docs), read_table(spark, tables_dir, "benchmark"), "matches")
+    return found.where(F.size("matches") == 0).select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind, and their new lengths."""
-    found = personal_data.with_spans(docs, personal_data.learn_patterns(docs), "_spans")
-    covered = found.withColumn("text", personal_data.redact(F.col("text"), F.col("_spans")))
-    n_chars = F.when(F.size("_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return covered.withColumn("n_chars", n_chars).select(*docs.columns)
+    found = personal_data.with_spans(whole(docs), personal_data.learn_patterns(docs), "spans")
+    covered = found.withColumn("text", personal_data.redact(F.col("text"), F.col("spans")))
+    n_chars = F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("doc.n_chars"))
+    new = {"text": F.col("text"), "n_chars": n_chars}
+    return covered.select(*[new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token sequences of power-of-two length, each from one document."""
-    return binary_packing.pack(docs, tokenizer_file("word_bpe_49k.json"), END_ID).withColumnRenamed("key", "doc_id")
+    pieces = binary_packing.pack(docs, tokenizer_file("word_bpe_49k.json"), END_ID, keep_encoder=False)
+    return pieces.withColumnRenamed("key", "doc_id")
 
 
 STAGES = [
