@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.llm import worker_memory
 from keyloom.operators.components import connected_components
 from keyloom.session import scratch_path
 
@@ -124,6 +125,7 @@ def _column(of_texts, field: tuple, sql: str):
             starts = range(0, len(batch), ROWS_AT_ONCE)
             parts = [pa.array(of_texts(batch.slice(i, ROWS_AT_ONCE).to_pylist()), kind) for i in starts]
             yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+        worker_memory.give_back()
 
     convert.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(convert, sql)

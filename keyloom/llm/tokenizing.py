@@ -21,6 +21,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from keyloom.llm import worker_memory
+
 # Words kept in a worker's cache; about 100 MB.
 CACHED_WORDS = 500_000
 # Bytes of text taken apart at once; a longer text is taken by itself.
@@ -146,4 +148,6 @@ def encoded_rows(
             if a < b:
                 yield batch.column(0)[a:b].to_pylist(), [ids + end for ids in encoder.encode(texts[a:b])]
     if not keep_encoder:
+        del encoder
         sys.modules["keyloom_worker_state"].encoder = None
+        worker_memory.give_back()
