@@ -88,9 +88,7 @@ def risk_controlled_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     text_statistics.with_statistics(documents, "text", ["doc_id", "stratum"]).write.parquet(path)
     statistics = spark.read.parquet(path)
     labels = read_table(spark, tables_dir, "labels").where("quality is not null").select("doc_id", "quality")
-    labelled = statistics.join(F.broadcast(risk_thresholds.choose_labelled(labels, "doc_id")), "doc_id").withColumn(
-        "good", F.col("quality") == 1
-    )
+    labelled = statistics.join(labels.distinct(), "doc_id").withColumn("good", F.col("quality") == 1)
     judged = risk_thresholds.apply_cutoffs(statistics, risk_thresholds.fit_cutoffs(labelled))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select(

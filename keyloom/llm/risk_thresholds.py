@@ -1,15 +1,20 @@
 """Quality rules whose cutoffs limit the share of good texts they reject.
 
-Each rule rejects a text if a statistic exceeds a cutoff.  Cutoffs come from labelled
-texts, one per rule and stratum (such as a language).  If at most k of n good texts lie
-above a cutoff, the exact binomial tail P(X <= k; n, risk) bounds the chance that the rule
-rejects more than ``risk`` of all good texts.  k is the largest count whose tail stays
-below ``error`` divided by the number of rules and strata, so that with probability
-1 - error every limit holds at once; the risks of the rules add up to ``risk``.
-
-Within that limit a cutoff moves up as far as it still catches the bad texts it caught,
-and a rule that catches few bad texts is off, as are all rules in a stratum with too few
-labels or none.  Raising a cutoff can only lower the false rejections.
+Each rule looks at one statistic.  Half of the labelled texts tell what is usual for good
+texts of a stratum (such as a language); a text's excess is how far its statistic lies above
+that, in steps of a fixed grid.  All rules of a stratum share one cutoff for the excess, so
+there is one test a stratum, and the limit need not be split among the rules.
+
+The other half, which had no part in this, sets the cutoff.  If at most k of n good texts lie
+above it, the exact binomial tail P(X <= k; n, risk) bounds the chance that the rules reject
+more than ``risk`` of all good texts.  k is the largest count whose tail stays below ``error``
+divided by the number of strata, so with probability 1 - error every limit holds at once.
+
+Within that limit the cutoff moves up as far as it still catches the bad texts it caught.
+Raising it can only lower the false rejections.  Rules that catch few bad texts are off, and
+so are all rules of a stratum with too few good labels for any cutoff: 59 at the least with
+one stratum, 86 with four.  Labelled texts with equal statistics count once, since the bound
+needs independent texts and copies are not.  Repeated rows are each judged.
 """
 
 from __future__ import annotations
@@ -19,10 +24,12 @@ from pyspark.sql import functions as F
 
 RISK = 0.05
 ERROR = 0.05
-# Labelled texts used at most, chosen by a hash of their key.
-MOST_LABELLED = 50_000
-# A rule must catch this share of bad texts, and ``GAIN`` times the share of good ones it may lose.
+# The rules must catch this many times the share of bad texts that they may lose of good ones.
 GAIN = 3
+# Excess is counted in hundredths of the usual spread, up to a hundred spreads.
+STEPS = 100
+MOST_STEPS = 10_000
+LEAST_SPREAD = 0.02
 
 
 def rule_values() -> dict[str, Column]:
@@ -55,33 +62,62 @@ def allowed_rejections(n: Column, risk: float, error: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.ceil(n * risk)), start, step, lambda a: a.k)
 
 
+def steps_above(value: Column, usual: Column) -> Column:
+    """How many steps a statistic lies above what is usual, from 0 to ``MOST_STEPS``."""
+    middle, high = usual[0], usual[1]
+    steps = F.floor((value - high) / F.greatest(high - middle, F.lit(LEAST_SPREAD)) * STEPS)
+    return F.greatest(F.least(steps, F.lit(MOST_STEPS)), F.lit(0)).cast("long")
+
+
 def fit_cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """(stratum, rule, cutoff) from rows of stratum, good (boolean) and the rules' statistics.
+    """(stratum, usual, cutoff) from rows of stratum, good (boolean) and the columns of ``with_statistics``.
 
-    At most ``MOST_LABELLED`` rows come in, so a stratum's values fit into one row.
+    Texts are counted by their steps, so a stratum takes ``MOST_STEPS`` + 1 rows at most,
+    however many labels it has.
     """
     rules = rule_values()
-    long = labelled.select(
-        "stratum", "good", F.explode(F.create_map(*[x for k, v in rules.items() for x in (F.lit(k), v)])).alias("rule", "value")
+    values = labelled.select("stratum", "good", *[v.alias(k) for k, v in rules.items()]).distinct()
+    first = F.xxhash64(*rules) % 2 == 0
+    usual = values.where(first & F.col("good")).groupBy("stratum").agg(
+        F.struct(*[F.percentile_approx(k, [0.5, 0.95], 1000).alias(k) for k in rules]).alias("usual")
+    )
+    steps = F.greatest(*[steps_above(F.col(k), F.col("usual")[k]) for k in rules])
+    counts = (
+        values.where(~first)
+        .join(usual, "stratum")
+        .groupBy("stratum", steps.alias("steps"))
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"), F.first("usual").alias("usual"))
     )
-    values = long.groupBy("stratum", "rule").agg(
-        F.sort_array(F.collect_list(F.when(F.col("good"), F.col("value"))), asc=False).alias("good"),
-        F.sort_array(F.collect_list(F.when(~F.col("good"), F.col("value")))).alias("bad"),
+    stratum = Window.partitionBy("stratum")
+    upwards = stratum.orderBy(F.desc("steps"))
+    totals = counts.select(
+        "*",
+        (F.sum("good").over(upwards) - F.col("good")).alias("good_above"),
+        F.sum("bad").over(upwards).alias("bad_from_here"),
+        F.sum("good").over(stratum).alias("all_good"),
+        F.sum("bad").over(stratum).alias("all_bad"),
     )
-    limit = (
-        values.withColumn("tests", F.count("*").over(Window.partitionBy(F.lit(1))))
-        .withColumn("k", allowed_rejections(F.size("good").cast("long"), risk / len(rules), F.lit(error) / F.col("tests")))
-        .where("k >= 0")
-        .withColumn("least", F.get("good", F.col("k").cast("int")))
-        .withColumn("caught", F.filter("bad", lambda x: x > F.col("least")))
-        .where(F.size("caught") > F.size("bad") * (GAIN * risk / len(rules)))
-        .where(F.size("caught") > 0)
+    strata = F.lit(values.select("stratum").distinct().count())
+    limits = totals.groupBy("stratum").agg(
+        F.first("usual").alias("usual"),
+        F.first("all_bad").alias("all_bad"),
+        allowed_rejections(F.first("all_good"), risk, F.lit(error) / strata).alias("k"),
+        F.sort_array(F.collect_list(F.struct("steps", "good_above", "bad", "bad_from_here"))).alias("counts"),
+    )
+    # The lowest cutoff within the limit, then the bad texts above it from the lowest up.
+    least = F.get(F.filter("counts", lambda x: x.good_above <= F.col("k")), F.lit(0)).steps
+    caught = F.filter("counts", lambda x: (x.steps > F.col("least")) & (x.bad > 0))
+    return (
+        limits.withColumn("least", least)
+        .withColumn("caught", caught)
+        .withColumn("n", F.get("caught", F.lit(0)).bad_from_here)
+        .where((F.col("k") >= 0) & (F.col("n") > F.col("all_bad") * (GAIN * risk)))
+        .withColumn("lowest", F.array_max(F.filter("caught", lambda x: x.bad_from_here >= 0.95 * F.col("n"))).steps)
+        .select("stratum", "usual", F.floor((F.col("least") + F.col("lowest")) / 2).alias("cutoff"))
     )
-    lowest_caught = F.get("caught", (F.size("caught") * 0.05).cast("int"))
-    return limit.select("stratum", "rule", ((F.col("least") + lowest_caught) / 2).alias("cutoff"))
 
 
-def choose_labelled(labels: DataFrame, key: str, most: int = MOST_LABELLED) -> DataFrame:
+def choose_labelled(labels: DataFrame, key: str, most: int) -> DataFrame:
     """Distinct labelled keys, at most ``most``, in the order of a hash of the key."""
     distinct = labels.where(F.col(key).isNotNull()).distinct()
     return distinct.orderBy(F.xxhash64(key), key, *[c for c in labels.columns if c != key]).limit(most)
@@ -90,13 +126,10 @@ def choose_labelled(labels: DataFrame, key: str, most: int = MOST_LABELLED) -> D
 def apply_cutoffs(statistics: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``broken_rules``: the names of the rules that each row breaks in its stratum.
 
-    There is one cutoff per rule and labelled stratum at most, which is far below the
-    size of a broadcast.
+    A stratum has a cutoff only if dozens of its texts were labelled good, so there are far
+    fewer cutoffs than labels and they fit a broadcast.
     """
-    by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("_cut"))
-    broken = F.filter(
-        F.array(*[F.when(v > F.col("_cut")[k], k) for k, v in rule_values().items()]),
-        lambda x: x.isNotNull(),
-    )
-    joined = statistics.join(F.broadcast(by_stratum), "stratum", "left")
-    return joined.withColumn("broken_rules", F.when(F.col("_cut").isNull(), F.array().cast("array<string>")).otherwise(broken)).drop("_cut")
+    limit = cutoffs.select("stratum", F.struct("usual", "cutoff").alias("_limit"))
+    over = lambda k, v: steps_above(v, F.col("_limit.usual")[k]) > F.col("_limit.cutoff")
+    broken = F.filter(F.array(*[F.when(over(k, v), k) for k, v in rule_values().items()]), lambda x: x.isNotNull())
+    return statistics.join(F.broadcast(limit), "stratum", "left").withColumn("broken_rules", broken).drop("_limit")

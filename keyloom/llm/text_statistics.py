@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-# A window's position takes the low bits of its number: texts of up to 67 million words.
-POSITION_BITS = 26
+# A window's position takes the low bits of its number.  A stored array ends at 2 GB, and each
+# word takes 16 bytes of it at least, so no text has more than 2^27 words.
+POSITION_BITS = 27
 
 
 def count_of(text: Column, characters: str) -> Column:
@@ -36,7 +37,8 @@ def with_statistics(df: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
 
     n_repeat_words counts the words inside any window of three words that the text holds
     twice or more.  A window is a number, its hash above and its position below, so equal
-    windows are neighbours once the numbers are sorted; their words are then compared.
+    windows lie together once the numbers are sorted.  Windows with the hash of another are
+    then sorted by their words, which parts different windows that share a hash.
     That takes n log n steps and no shuffle, and no row needs another.
     """
     kept = [F.col(c) for c in keep]
@@ -49,16 +51,20 @@ def with_statistics(df: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     in_order = words.select("*", F.sort_array(windows).alias("_all"))
     close = lambda a, b: F.shiftright(a, POSITION_BITS) == F.shiftright(b, POSITION_BITS)
     word = lambda x, k: F.get("_words", (x.bitwiseAND(position) + k).cast("int"))
-    equal = lambda a, b: (word(a, 0) == word(b, 0)) & (word(a, 1) == word(b, 1)) & (word(a, 2) == word(b, 2))
+    spelled = lambda x: F.struct(*[word(x, k).alias(f"w{k}") for k in range(3)], x.bitwiseAND(position).alias("at"))
+    equal = lambda a, b: (a.w0 == b.w0) & (a.w1 == b.w1) & (a.w2 == b.w2)
 
     def beside(column: str, test) -> Column:
         """Elements for which ``test`` holds with a neighbour."""
         there = lambda x, k: F.coalesce(test(x, F.get(column, k)), F.lit(False))
         return F.filter(column, lambda x, k: there(x, k - 1) | there(x, k + 1))
 
-    found = in_order.select("*", beside("_all", close).alias("_close")).select("*", beside("_close", equal).alias("_equal"))
+    shared = in_order.select("*", beside("_all", close).alias("_close"))
+    found = shared.select("*", F.sort_array(F.transform("_close", spelled)).alias("_spelled")).select(
+        "*", beside("_spelled", equal).alias("_equal")
+    )
     covered = F.aggregate(
-        F.sort_array(F.transform("_equal", lambda x: x.bitwiseAND(position))),
+        F.sort_array(F.transform("_equal", lambda x: x.at)),
         F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n")),
         lambda a, i: F.struct((i + 3).alias("end"), (a.n + i + 3 - F.greatest(a.end, i)).alias("n")),
         lambda a: a.n,

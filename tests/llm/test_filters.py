@@ -52,6 +52,65 @@ def test_statistics_equal_plain_counts(spark):
         assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
 
 
+def test_windows_that_share_a_hash_are_told_apart(spark, monkeypatch):
+    """With one bit of hash left, nearly all windows have the hash of another."""
+    monkeypatch.setattr(text_statistics, "POSITION_BITS", 63)
+    text = "a b c d e f g h i a b c j k l m n o p q r"
+    docs = spark.createDataFrame([(1, text), (2, text.replace("a b c j", "j"))], "doc_id long, text string")
+    assert [r.n_repeat_words for r in text_statistics.with_statistics(docs, "text", ["doc_id"]).collect()] == [6, 0]
+
+
+def plain_cutoff(rows, strata):
+    """The cutoff of one stratum from (good, steps) of its second half, without Spark."""
+    from math import comb
+
+    good = sorted((s for g, s in rows if g), reverse=True)
+    n, tail, k = len(good), 0.0, -1
+    while (tail := tail + comb(n, k + 1) * 0.05 ** (k + 1) * 0.95 ** (n - k - 1)) <= 0.05 / strata:
+        k += 1
+    if k < 0:
+        return None
+    least = next(c for c in sorted({s for _, s in rows}) if sum(x > c for x in good) <= k)
+    bad = [s for g, s in rows if not g]
+    caught = sorted(s for s in bad if s > least)
+    if len(caught) <= 0.15 * len(bad):
+        return None
+    return (least + max(s for s in caught if sum(x >= s for x in caught) >= 0.95 * len(caught))) // 2
+
+
+def test_cutoffs_equal_plain_ones_and_need_few_labels(spark):
+    """Statistics here are made up: bad texts hold many symbols, good ones few."""
+    from pyspark.sql import functions as F
+
+    rng = np.random.default_rng(5)
+    columns = ["n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words"]
+    rows = []
+    for stratum, n in (("large", 3000), ("small", 260), ("tiny", 60), (None, 40)):
+        for i in range(n):
+            good = bool(i % 5)
+            symbols = int(rng.integers(0, 60) if good else rng.integers(40, 900))
+            rows.append((stratum or "", good, symbols, int(rng.integers(0, 90)), 0, 0, 1000, 5000 + i, 10))
+    schema = "stratum string, good boolean, " + ", ".join(f"{c} long" for c in [*columns, "n_words", "word_chars", "n_lines"])
+    labelled = spark.createDataFrame(rows * 2, schema)
+    cutoffs = risk_thresholds.fit_cutoffs(labelled)
+    got = {r.stratum: r for r in cutoffs.collect()}
+    rules = risk_thresholds.rule_values()
+    values = spark.createDataFrame(rows, schema).select("stratum", "good", *[v.alias(k) for k, v in rules.items()])
+    second = values.where(F.xxhash64(*rules) % 2 != 0).collect()
+
+    def steps(r, usual):
+        excess = [(r[k] - usual[k][1]) / max(usual[k][1] - usual[k][0], 0.02) * 100 for k in rules]
+        return int(min(max(0, *excess), 10_000))
+
+    assert set(got) == {"large", "small"}
+    for stratum, r in got.items():
+        assert r.cutoff == plain_cutoff([(x.good, steps(x, r.usual)) for x in second if x.stratum == stratum], 4)
+    judged = risk_thresholds.apply_cutoffs(labelled, cutoffs).withColumn("rejected", F.size("broken_rules") > 0)
+    share = {(r.stratum, r.good): r.s for r in judged.groupBy("stratum", "good").agg(F.avg(F.col("rejected").cast("int")).alias("s")).collect()}
+    assert all(share[s, True] <= 0.05 and share[s, False] > 0.5 for s in got)
+    assert share["tiny", False] == 0 and risk_thresholds.fit_cutoffs(labelled.limit(0)).count() == 0
+
+
 def test_allowed_rejections_are_exact(spark):
     from math import comb
 
