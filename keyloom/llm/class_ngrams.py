@@ -2,18 +2,20 @@
 
 Every word belongs to one class: P(word | word before) = P(class | class before) times
 P(word | class).  Exchange clustering assigns the classes: words move to the class that
-raises the likelihood of the training bigrams most, half of them per round, and Spark sums
-the bigram table by class for each round.
+raises the likelihood of the training bigrams most.
 
-Words with at least ``UNIT_SHARE`` of all tokens move one by one; the others move together
-with the words of the same ending, so that every word has a class, however rare.  These
-units number 1 / UNIT_SHARE + ENDINGS at most.  Exact counts of all words are kept in a
-table; only words with at least ``KNOWN_SHARE`` of all tokens (1 / KNOWN_SHARE at most)
-are sent to the executors, and counts of the others are joined.
+It goes in two steps.  Words with at least ``UNIT_SHARE`` of all tokens, and groups of the
+others by their ending, choose one after another; this gives the classes their shape.  Then
+each of the ``KNOWN_WORDS`` most frequent words that occur ``LEAST_COUNT`` times or more chooses
+by itself, all at once in joined rounds, from sums that Spark makes of the word pairs.  Both steps end
+when the likelihood stops rising.  Words beyond these, and words never seen, keep the class of
+their ending.  Exact counts of all words are kept in a table; only the known words are sent
+to the executors, and counts of the others are joined.
 
 Tokens are words between ASCII white space with A to Z in lower case, then one end per
 text.  Probabilities are smoothed by ``ADDED``; each class keeps room for one unknown word.
 Null and empty texts hold the end only.  Repeated rows count and are scored as often.
+Without any training text all words are unknown.
 """
 
 from __future__ import annotations
@@ -32,9 +34,12 @@ from keyloom.session import scratch_path
 
 CLASSES = 64
 UNIT_SHARE = 1e-4
-KNOWN_SHARE = 2e-6
+# Rarer words have too few neighbours to choose by: their class would not hold for new texts.
+LEAST_COUNT = 10
+KNOWN_WORDS = 300_000
 ENDINGS = 1024
-ROUNDS = 8
+# Clustering ends when a round raises the log likelihood by less than this per token.
+LEAST_RISE = 0.002
 ADDED = 0.5
 END = b" "
 WORDS_AT_ONCE = 400_000
@@ -82,23 +87,18 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Units:
-    """Numbers words: frequent ones by themselves, all others by their ending."""
+    """Numbers words: known ones by themselves, then all others by their ending."""
 
-    def __init__(self, frequent: list[tuple[bytes, int]], total: int):
-        self.index = {w: i for i, (w, _) in enumerate(frequent)}
-        self.counts = np.array([n for _, n in frequent], dtype=np.int64)
-        alone = self.counts >= UNIT_SHARE * total
-        self.endings = np.array([ending(w) for w, _ in frequent], dtype=np.int64)
-        self.unit = np.where(alone, ENDINGS + np.cumsum(alone) - 1, self.endings) if frequent else self.endings
-        self.size = ENDINGS + int(alone.sum())
+    def __init__(self, known: list[tuple[bytes, int]]):
+        self.index = {w: i for i, (w, _) in enumerate(known)}
+        self.counts = np.array([n for _, n in known], dtype=np.int64)
+        self.size = len(known) + ENDINGS
 
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(index among frequent words or -1, unit) of each word."""
-        at = np.fromiter(map(self.index.get, words, [-1] * len(words)), dtype=np.int64, count=len(words))
-        unit = self.unit[at] if len(self.unit) else np.zeros(len(words), dtype=np.int64)
-        rare = np.flatnonzero(at < 0)
-        unit[rare] = [ending(words[i]) for i in rare.tolist()]
-        return at, unit
+    def of(self, words: list[bytes]) -> np.ndarray:
+        unit = np.fromiter(map(self.index.get, words, [-1] * len(words)), dtype=np.int64, count=len(words))
+        rare = np.flatnonzero(unit < 0)
+        unit[rare] = [len(self.index) + ending(words[i]) for i in rare.tolist()]
+        return unit
 
 
 def count_pairs(texts: DataFrame, units, end_unit: int, size: int) -> DataFrame:
@@ -113,7 +113,7 @@ def count_pairs(texts: DataFrame, units, end_unit: int, size: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(pairs // size), pa.array(pairs % size), pa.array(n)], names=["u", "v", "n"])
 
         for text in _texts(batches):
-            _, unit = units.value.of(tokens(text))
+            unit = units.value.of(tokens(text))
             held.append(np.concatenate(([end_unit], unit[:-1])) * size + unit)
             waiting += len(unit)
             if waiting >= PAIRS_AT_ONCE:
@@ -125,6 +125,18 @@ def count_pairs(texts: DataFrame, units, end_unit: int, size: int) -> DataFrame:
     return texts.mapInArrow(count, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n"))
 
 
+def regrouped(pairs: DataFrame, group: np.ndarray) -> DataFrame:
+    """(u, v, n) with each unit replaced by its group."""
+    shipped = pairs.sparkSession.sparkContext.broadcast(group)
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            u, v = (pa.array(shipped.value[batch.column(i).to_numpy()]) for i in range(2))
+            yield pa.RecordBatch.from_arrays([u, v, batch.column(2)], names=["u", "v", "n"])
+
+    return pairs.select("u", "v", "n").mapInArrow(replace, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n"))
+
+
 def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -142,17 +154,18 @@ def best_class(after: np.ndarray, before: np.ndarray, now: int, between: np.ndar
     return int(gain.argmax()) if gain.max() > gain[now] + 1e-9 else now
 
 
-def exchange(pairs: DataFrame, size: int, classes: int = CLASSES, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """(class of each unit, counts of class pairs) after ``rounds`` of exchanges.
+def likelihood(between: np.ndarray) -> float:
+    """Log likelihood of the training text, but for a part that no class changes."""
+    return float(_x_log_x(between).sum() - _x_log_x(between.sum(axis=0)).sum() - _x_log_x(between.sum(axis=1)).sum())
+
 
-    In each round Spark sums the pair table by the classes around every unit; units then
-    choose one after another, the frequent ones first, with class totals kept up to date.
+def exchange(pairs: DataFrame, size: int, classes: int) -> np.ndarray:
+    """The class of each unit, from a stored table of unit pairs.
+
+    In each round Spark sums the pair table by the classes around every unit; half of the units
+    then choose one after another, the frequent ones first, with class totals kept up to date.
     Only these sums, two rows of ``classes`` numbers a unit, leave the cluster.
     """
-    spark = pairs.sparkSession
-    path = scratch_path(spark, "unit-pairs")
-    pairs.write.parquet(path)
-    stored = spark.read.parquet(path)
     of = np.arange(size) % classes
 
     def around() -> np.ndarray:
@@ -161,18 +174,16 @@ def exchange(pairs: DataFrame, size: int, classes: int = CLASSES, rounds: int =
         table = np.zeros((2, size, classes))
         for side, (unit, other) in enumerate((("u", "v"), ("v", "u"))):
             there = F.get(number, F.col(other).cast("int"))
-            sums = stored.groupBy(F.col(unit).alias("unit"), there.alias("c")).agg(F.sum("n").alias("n")).toArrow()
+            sums = pairs.groupBy(F.col(unit).alias("unit"), there.alias("c")).agg(F.sum("n").alias("n")).toArrow()
             table[side, sums["unit"].to_numpy(), sums["c"].to_numpy()] = sums["n"].to_numpy()
         return table
 
-    def between(after: np.ndarray) -> np.ndarray:
+    turn, still = 0, 0
+    while still < 2:
+        after, before = around()
         total = np.zeros((classes, classes))
         np.add.at(total, of, after)
-        return total
-
-    for turn in range(rounds):
-        after, before = around()
-        total = between(after)
+        reached = likelihood(total)
         for u in np.argsort(-after.sum(axis=1), kind="stable"):
             if (u + turn) % 2:
                 continue
@@ -182,7 +193,73 @@ def exchange(pairs: DataFrame, size: int, classes: int = CLASSES, rounds: int =
             of[u] = best_class(after[u], before[u], int(of[u]), total)
             total[of[u]] += after[u]
             total[:, of[u]] += before[u]
-    return of, between(around()[0])
+        still = 0 if likelihood(total) - reached > LEAST_RISE * total.sum() else still + 1
+        turn += 1
+    return of
+
+
+def class_pairs(pairs: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each class."""
+    shipped = pairs.sparkSession.sparkContext.broadcast(of)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(classes * classes, dtype=np.int64)
+        for batch in batches:
+            u, v, n = (c.to_numpy() for c in batch.columns)
+            np.add.at(total, shipped.value[u] * classes + shipped.value[v], n)
+        there = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], names=["at", "n"])
+
+    sums = pairs.select("u", "v", "n").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(classes * classes)
+    total[sums["at"].to_numpy()] = sums["n"].to_numpy()
+    return total.reshape(classes, classes)
+
+
+def choices(pairs: DataFrame, of: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class that suits each unit best while all others stay, from the classes around it."""
+    classes = len(between)
+    shipped = pairs.sparkSession.sparkContext.broadcast(of)
+    follows, size = np.log(between + ADDED), np.log(between.sum(axis=0) + ADDED * classes)
+
+    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            u, v, n = (c.to_numpy() for c in batch.columns)
+            places = np.concatenate((u * 2 * classes + shipped.value[v], (v * 2 + 1) * classes + shipped.value[u]))
+            there, at = np.unique(places, return_inverse=True)
+            sums = np.bincount(at, np.concatenate((n, n))).astype(np.int64)
+            unit, place = np.divmod(there, 2 * classes)
+            yield pa.RecordBatch.from_arrays([pa.array(unit), pa.array(place), pa.array(sums)], names=["unit", "place", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight = np.concatenate((follows.T, follows)) - size
+        for batch in batches:
+            lists = batch.column(1)
+            row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+            place, n = (c.to_numpy() for c in lists.flatten().flatten())
+            table = np.zeros((batch.num_rows, 2 * classes))
+            table[row, place] = n
+            best = (table @ weight).argmax(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best)], names=["unit", "c"])
+
+    sums = pairs.select("u", "v", "n").mapInArrow(around, "unit long, place long, n long").groupBy("unit", "place").agg(F.sum("n").alias("n"))
+    chosen = sums.groupBy("unit").agg(F.collect_list(F.struct("place", "n")).alias("sums")).mapInArrow(choose, "unit long, c long").toArrow()
+    new = of.copy()
+    new[chosen["unit"].to_numpy()] = chosen["c"].to_numpy()
+    return new
+
+
+def settle(pairs: DataFrame, of: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """(class of each unit, counts of class pairs) after joined rounds that raise the likelihood."""
+    between = class_pairs(pairs, of, classes)
+    while True:
+        new = choices(pairs, of, between)
+        found = class_pairs(pairs, new, classes)
+        rise = likelihood(found) - likelihood(between)
+        if rise > 0:
+            of, between = new, found
+        if rise <= LEAST_RISE * between.sum():
+            return of, between
 
 
 @dataclass
@@ -196,32 +273,38 @@ class ClassModel:
     room: np.ndarray  # log10 of the smoothed size of each class
 
 
-def fit(texts: DataFrame, classes: int = CLASSES, rounds: int = ROUNDS) -> ClassModel:
+def fit(texts: DataFrame, classes: int = CLASSES) -> ClassModel:
     """Learn from the only column of ``texts``."""
     spark = texts.sparkSession
-    path = scratch_path(spark, "word-counts")
-    count_words(texts).write.parquet(path)
-    counts = spark.read.parquet(path)
+    path = scratch_path(spark, "word-model")
+    count_words(texts).write.parquet(f"{path}/counts")
+    counts = spark.read.parquet(f"{path}/counts")
     row = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("different")).first()
-    frequent = counts.where(F.col("n") >= max(2.0, KNOWN_SHARE * row.total)).select("word", "n").orderBy(F.desc("n"), "word")
-    units = Units([(bytes(r.word), r.n) for r in frequent.toLocalIterator()], row.total)
-    end_unit = int(units.of([END])[1][0])
-    shipped = spark.sparkContext.broadcast(units)
-    class_of, between = exchange(count_pairs(texts, shipped, end_unit, units.size), units.size, classes, rounds)
+    known = counts.where(F.col("n") >= LEAST_COUNT).select("word", "n").orderBy(F.desc("n"), "word").limit(KNOWN_WORDS)
+    words = [(bytes(r.word), r.n) for r in known.toLocalIterator()]
+    units = Units(words)
+    endings = np.array([ending(w) for w, _ in words], dtype=np.int64)
+
+    count_pairs(texts, spark.sparkContext.broadcast(units), int(units.of([END])[0]), units.size).write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    # Known words are in the order of their counts, so those that choose first come first.
+    first = int((units.counts >= UNIT_SHARE * row.total).sum())
+    coarse = np.concatenate((np.arange(first), first + endings[first:], first + np.arange(ENDINGS)))
+    regrouped(pairs, coarse).write.parquet(f"{path}/first-pairs")
+    of = exchange(spark.read.parquet(f"{path}/first-pairs"), first + ENDINGS, classes)[coarse]
+    of, between = settle(pairs, of, classes)
+
     step = np.log10((between + ADDED) / (between.sum(axis=1, keepdims=True) + ADDED * classes))
-    # Tokens and different words of each class: all words by ending, less those that are units of their own.
+    # Tokens and different words of each class: all words by ending, less the known ones, which have their own.
     tokens_in, words_in = np.zeros(classes), np.zeros(classes)
     for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        tokens_in[class_of[r.ending]] += r.n
-        words_in[class_of[r.ending]] += r.words
-    alone = units.unit >= ENDINGS
-    for old, new, n in zip(class_of[units.endings[alone]], class_of[units.unit[alone]], units.counts[alone]):
-        tokens_in[old] -= n
-        words_in[old] -= 1
-        tokens_in[new] += n
-        words_in[new] += 1
+        tokens_in[of[len(words) + r.ending]] += r.n
+        words_in[of[len(words) + r.ending]] += r.words
+    for sign, where in ((-1, of[len(words) + endings]), (1, of[: len(words)])):
+        np.add.at(tokens_in, where, sign * units.counts)
+        np.add.at(words_in, where, sign)
     room = np.log10(tokens_in + ADDED * (words_in + 1))
-    return ClassModel(path, row.total, row.different, units, class_of, step, room)
+    return ClassModel(f"{path}/counts", row.total, row.different, units, of, step, room)
 
 
 def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -237,7 +320,7 @@ def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "
         m = shipped.value
         known = np.log10(m.units.counts + ADDED)
         base_room = np.log10(m.total + ADDED * (m.different + 1))
-        end_class = m.class_of[m.units.of([END])[1][0]]
+        end_class = m.class_of[m.units.of([END])[0]]
         names = ["key", "n_tokens", "n_known", "base", "score", "words", "times"]
         kinds = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.list_(pa.binary()), pa.list_(pa.int64())]
         for batch in batches:
@@ -245,12 +328,12 @@ def score(docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "
                 some, rows = batch.slice(i, ROWS_AT_ONCE), []
                 for k, t in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
                     words = tokens(t)
-                    at, unit = m.units.of(words)
+                    unit = m.units.of(words)
                     group = m.class_of[unit]
-                    there = at[at >= 0]
+                    there = unit[unit < len(known)]
                     sure = float(known[there].sum()) if len(there) else 0.0
                     steps = float(m.step[np.concatenate(([end_class], group[:-1])), group].sum())
-                    rare = Counter([words[j] for j in np.flatnonzero(at < 0).tolist()])
+                    rare = Counter([words[j] for j in np.flatnonzero(unit >= len(known)).tolist()])
                     rows.append((
                         k, len(words), len(there), sure - len(words) * base_room,
                         sure + steps - float(m.room[group].sum()), list(rare), list(rare.values()),

@@ -11,7 +11,7 @@ def test_class_model_beats_single_words(spark):
     rows = [(i, "Red cat sat. Red dog ran." if i % 2 else "un chat noir un chien noir") for i in range(60)]
     rows += [(100, None), (101, ""), (None, "red unknown"), (5, rows[5][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as row", "2 as score")
-    model = class_ngrams.fit(docs.select("text"), classes=4, rounds=6)
+    model = class_ngrams.fit(docs.select("text"), classes=4)
     counts = Counter(w for _, t in rows for w in class_ngrams.tokens(t))
     room = sum(counts.values()) + 0.5 * (len(counts) + 1)
     got = class_ngrams.score(docs, model).collect()
@@ -21,6 +21,39 @@ def test_class_model_beats_single_words(spark):
     assert isclose(float((10**model.step).sum()), 4, abs_tol=1e-6)
 
 
+def test_class_score_equals_its_formula(spark, monkeypatch):
+    """Words that stand in different places never share a class; one word and the ends are beyond the known ones."""
+    monkeypatch.setattr(class_ngrams, "KNOWN_WORDS", 9)
+    kinds = [("red", "blue", "green"), ("cat", "dog", "cow"), ("sat", "ran", "slept")]
+    rows = [" ".join(k[(i // 3**j + n) % 3] for n in range(4) for j, k in enumerate(kinds)) for i in range(27)]
+    rows += ["odd once", "", None]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    m = class_ngrams.fit(docs.select("text"), classes=5)
+    words = [class_ngrams.tokens(t) for t in rows]
+    counts = Counter(w for t in words for w in t)
+    group = {w: int(m.class_of[m.units.of([w])[0]]) for w in counts}
+    pairs = Counter((group[a], group[b]) for t in words for a, b in zip([class_ngrams.END, *t], t))
+    left = Counter(group[a] for t in words for a in [class_ngrams.END, *t[:-1]])
+    size = {c: sum(n + 0.5 for w, n in counts.items() if group[w] == c) + 0.5 for c in range(5)}
+
+    def plain(t):
+        steps = ((pairs[group[a], group[b]] + 0.5) / (left[group[a]] + 2.5) for a, b in zip([class_ngrams.END, *t], t))
+        return sum(log10(p * (counts[w] + 0.5) / size[group[w]]) for p, w in zip(steps, t))
+
+    got = {r.key: r.score for r in class_ngrams.score(docs, m).collect()}
+    assert all(isclose(got[i], plain(t), abs_tol=1e-6) for i, t in enumerate(words))
+    assert sum(len({group[w.encode()] for w in k}) for k in kinds) == len({group[w.encode()] for k in kinds for w in k})
+
+
+def test_class_model_of_no_text(spark):
+    docs = spark.createDataFrame([(1, "red cat"), (2, None)], "doc_id long, text string")
+    model = class_ngrams.fit(docs.select("text").limit(0), classes=4)
+    got = {r.key: r for r in class_ngrams.score(docs, model).collect()}
+    assert (got[1].n_tokens, got[1].n_known, got[2].n_tokens, model.total) == (3, 0, 1, 0)
+    assert isclose(got[1].base_score, 0.0) and got[1].score < 0
+    assert class_ngrams.score(docs.limit(0), model).count() == 0
+
+
 def test_quality_rules_hold_out(spark, sf01):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
     judged = [r for r in queries.quality_rules(spark, sf01).collect() if r.held_out and r.doc_id in labels]
