@@ -6,8 +6,9 @@ into k + 1 pieces, at least one piece then stands unchanged in the passage, so e
 piece hits find every candidate.  Myers's bit-parallel edit distance checks the text
 around each hit.
 
-Items shorter than ``LEAST_CHARACTERS`` would match ordinary phrases; they count only if
-they are the whole text.  Null or empty items and texts match nothing.  Equal items and
+Items shorter than ``LEAST_CHARACTERS`` may be ordinary phrases.  They are found where they
+stand unchanged between word boundaries, and are ``certain`` only if they are the whole text;
+longer items always are.  Null or empty items and texts match nothing.  Equal items and
 repeated texts are each reported.  Items are matched in blocks of bounded size; a larger
 benchmark takes more blocks, each of which reads the texts once more.
 """
@@ -25,7 +26,7 @@ EDIT_RATE = 0.06
 LEAST_CHARACTERS = 30
 BLOCK_CHARACTERS = 4_000_000
 ROWS_AT_ONCE = 200
-MATCHES = "array<struct<item_id:bigint,distance:int>>"
+MATCHES = "array<struct<item_id:bigint,distance:int,certain:boolean>>"
 _gaps = re.compile(r"[\W_]+")
 
 
@@ -77,26 +78,29 @@ class Matcher:
 
         self.items = [(key, plain(text)) for key, text in items]
         self.edits = [edits_allowed(text, edit_rate) for _, text in self.items]
-        self.whole: dict[str, list[int]] = {}
+        short: dict[str, list[int]] = {}
         found: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text) in enumerate(self.items):
             if not text:
                 continue
             if len(text) < LEAST_CHARACTERS:
-                self.whole.setdefault(text, []).append(n)
+                short.setdefault(f" {text} ", []).append(n)
                 continue
             for start, piece in pieces(text, self.edits[n]):
                 found.setdefault(piece, []).append((n, start))
-        self.automaton = ahocorasick.Automaton()
+        self.automaton, self.short = ahocorasick.Automaton(), ahocorasick.Automaton()
         for piece, places in found.items():
             self.automaton.add_word(piece, (len(piece), places))
-        if found:
-            self.automaton.make_automaton()
-
-    def match(self, text: str | None) -> list[tuple[int, int]]:
-        """(item key, edit distance) of each item in the text."""
+        for phrase, numbers in short.items():
+            self.short.add_word(phrase, numbers)
+        for automaton in (self.automaton, self.short):
+            if len(automaton):
+                automaton.make_automaton()
+
+    def match(self, text: str | None) -> list[tuple[int, int, bool]]:
+        """(item key, edit distance, certain) of each item in the text."""
         text = plain(text)
-        best = {n: 0 for n in self.whole.get(text, ())}
+        best = {n: 0 for _, numbers in self.short.iter(f" {text} ") for n in numbers} if len(self.short) else {}
         windows: dict[int, list[list[int]]] = {}
         if len(self.automaton):
             for end, (size, places) in self.automaton.iter(text):
@@ -118,7 +122,8 @@ class Matcher:
                 distance = 0 if item in part else least_distance(item, part, self.edits[n])
                 if distance is not None:
                     best[n] = min(distance, best.get(n, distance))
-        return [(self.items[n][0], d) for n, d in sorted(best.items())]
+        certain = lambda item: len(item) >= LEAST_CHARACTERS or item == text
+        return [(self.items[n][0], d, certain(self.items[n][1])) for n, d in sorted(best.items())]
 
 
 def item_blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[int, str]]]:
@@ -143,10 +148,11 @@ def matching_udf(items, edit_rate: float):
             out = []
             for i in range(0, len(batch), ROWS_AT_ONCE):
                 out += [
-                    [{"item_id": k, "distance": d} for k, d in matcher.match(t)]
+                    [{"item_id": k, "distance": d, "certain": c} for k, d, c in matcher.match(t)]
                     for t in batch.slice(i, ROWS_AT_ONCE).to_pylist()
                 ]
-            yield pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])))
+            fields = [("item_id", pa.int64()), ("distance", pa.int32()), ("certain", pa.bool_())]
+            yield pa.array(out, pa.list_(pa.struct(fields)))
 
     match.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(match, MATCHES)
@@ -161,7 +167,7 @@ def with_matches(
     item_text: str = "text",
     edit_rate: float = EDIT_RATE,
 ) -> DataFrame:
-    """Add ``column``: an array of (item_id, distance), empty for a text without passages."""
+    """Add ``column``: an array of (item_id, distance, certain), empty for a text without passages."""
     found = F.array().cast(MATCHES)
     for block in item_blocks(items, item_key, item_text):
         shipped = docs.sparkSession.sparkContext.broadcast(block)

@@ -128,7 +128,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document that holds a benchmark item: doc_id, item_id, edit distance."""
+    """Every document that holds a benchmark item: doc_id, item_id, edit distance, and whether it is more than a short phrase."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     matched = passage_matching.with_matches(documents, read_table(spark, tables_dir, "benchmark"), "found")
     return matched.select("doc_id", F.inline("found"))

@@ -35,9 +35,11 @@ def test_passages_with_edits_are_found(spark):
     edited = item.replace("perhaps", "prehaps").upper()
     rows = [*ODD, (7, f"before {item} after"), (8, f"{edited}!!"), (9, "nothing of the kind")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as item_id")
-    items = spark.createDataFrame([(5, item), (6, None), (7, ""), (8, "the")], "item_id long, text string")
-    got = {(r.doc_id, m.item_id, m.distance) for r in passage_matching.with_matches(docs, items, "found").collect() for m in r.found}
-    assert got == {(7, 5, 0), (8, 5, 2)}
+    items = spark.createDataFrame([(5, item), (6, None), (7, ""), (8, "The kind"), (9, "thing of the"), (10, "Cat, sat")], "item_id long, text string")
+    got = {(r.doc_id, *m) for r in passage_matching.with_matches(docs, items, "found").collect() for m in r.found}
+    assert got == {(7, 5, 0, True), (8, 5, 2, True), (9, 8, 0, False), (4, 10, 0, False)}
+    whole = spark.createDataFrame([("the KIND!",)], "text string")
+    assert [tuple(m) for m in passage_matching.with_matches(whole, items, "found").first().found] == [(8, 0, True)]
 
 
 def test_statistics_equal_plain_counts(spark):
