@@ -34,9 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without any benchmark item."""
+    """Documents without any benchmark item; short phrases inside a text do not count."""
     found = passage_matching.with_matches(whole(docs), read_table(spark, tables_dir, "benchmark"), "matches")
-    return found.where(F.size("matches") == 0).select("doc.*")
+    return found.where(~F.exists("matches", lambda m: m.certain)).select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
