@@ -223,13 +223,24 @@ def choices(pairs: DataFrame, of: np.ndarray, between: np.ndarray) -> np.ndarray
     follows, size = np.log(between + ADDED), np.log(between.sum(axis=0) + ADDED * classes)
 
     def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, times, waiting = [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            there, at = np.unique(np.concatenate(places), return_inverse=True)
+            unit, place = np.divmod(there, 2 * classes)
+            sums = np.bincount(at, np.concatenate(times)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(unit), pa.array(place), pa.array(sums)], names=["unit", "place", "n"])
+
         for batch in batches:
             u, v, n = (c.to_numpy() for c in batch.columns)
-            places = np.concatenate((u * 2 * classes + shipped.value[v], (v * 2 + 1) * classes + shipped.value[u]))
-            there, at = np.unique(places, return_inverse=True)
-            sums = np.bincount(at, np.concatenate((n, n))).astype(np.int64)
-            unit, place = np.divmod(there, 2 * classes)
-            yield pa.RecordBatch.from_arrays([pa.array(unit), pa.array(place), pa.array(sums)], names=["unit", "place", "n"])
+            places += [u * 2 * classes + shipped.value[v], (v * 2 + 1) * classes + shipped.value[u]]
+            times += [n, n]
+            waiting += 2 * len(n)
+            if waiting >= PAIRS_AT_ONCE:
+                yield flush()
+                places, times, waiting = [], [], 0
+        if places:
+            yield flush()
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.concatenate((follows.T, follows)) - size
