@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import StreamingQueryException
@@ -20,16 +21,23 @@ from keyloom.sources import json_envelopes as env
 from keyloom.streaming import commits
 
 COMMIT_RECORDS = 10_000
+BATCH_BYTES = 256_000_000
 
 
-def file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """A Parquet file stream with bounded files per micro-batch.
+def file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream with micro-batches of ``BATCH_BYTES``, or of a number of files.
+
+    A micro-batch has fixed costs, so a table of many small files takes several at once.
 
     ``path`` is a folder of Parquet files, or a single file, in which case its
     folder is watched for files of that name.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
         return reader.parquet(path)
@@ -45,11 +53,10 @@ def run_to_files(stream: DataFrame, out: str, checkpoint: str, partition_by: tup
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def run_batches(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
     """Drain a stream through ``handler(batch_df, batch_id)``."""
     (
         stream.writeStream.foreachBatch(handler)
-        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -65,7 +72,7 @@ def _stored(report: DataFrame, path: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, docs_path: str, root: str) -> tuple[DataFrame, DataFrame]:
     """Envelope documents streamed into record rows; (records, rejected documents)."""
-    parsed = env.parse_envelopes(file_stream(spark, docs_path))
+    parsed = env.parse_envelopes(file_stream(spark, docs_path, files_per_trigger=1))
     run_to_files(parsed, f"{root}/parsed", f"{root}/_checkpoint")
     stored = spark.read.parquet(f"{root}/parsed")
     return env.envelope_records(stored), env.envelope_rejects(stored)
@@ -106,17 +113,24 @@ def stream_sharded_write(spark: SparkSession, changes_path: str, root: str) -> D
 
 
 def stream_domain_counts(spark: SparkSession, changes_path: str, root: str) -> DataFrame:
-    """Running (domain, value) counts kept in checkpointed state, replays counted once."""
+    """Running (domain, value) counts stored after every micro-batch, replays counted once.
+
+    ``seen`` holds the records that were counted.  A micro-batch is compared with those in its own
+    range of ``seq`` only, so a feed in order reads next to nothing of them.
+    """
     stream = file_stream(spark, changes_path).select("seq", "country", "industry")
-    unique = stream.dropDuplicates(["seq"]).select(
-        "seq", F.coalesce("country", F.lit("")).alias("country"), F.coalesce("industry", F.lit("")).alias("industry")
-    )
-    counts = val.domain_counts(unique)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(batch, f"{root}/counts", properties={"batch": batch_id})
+        new = batch.dropDuplicates(["seq"]).na.fill("", ["country", "industry"])
+        earlier = [v["path"] for v in versioned.history(spark, f"{root}/seen") if v["batch"] < batch_id]
+        if earlier:
+            first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+            seen = spark.read.parquet(*earlier).where(F.col("seq").between(first, last))
+            new = new.join(seen.select("seq"), "seq", "left_anti")
+        path = versioned.write_version(new, f"{root}/seen", properties={"batch": batch_id})
+        _add_counts(val.domain_counts(spark.read.parquet(path)), f"{root}/counts", batch_id, ["domain", "value"])
 
-    run_batches(counts, handle, f"{root}/_checkpoint", mode="complete")
+    run_batches(stream, handle, f"{root}/_checkpoint")
     return versioned.read_current(spark, f"{root}/counts")
 
 
@@ -131,12 +145,12 @@ def stream_lookup(spark: SparkSession, probes_path: str, table_root: str, root:
     return spark.read.parquet(f"{root}/answers").dropDuplicates(["probe_id"])
 
 
-def _add_counts(batch_counts: DataFrame, path: str, batch_id: int) -> None:
-    """Store the running found and not-found counts as they stand after a micro-batch."""
+def _add_counts(batch_counts: DataFrame, path: str, batch_id: int, by: Sequence[str] = ("domain",)) -> None:
+    """Store running counts, one row per ``by``, as they stand after a micro-batch."""
     spark = batch_counts.sparkSession
     before = [v["path"] for v in versioned.history(spark, path) if v["batch"] < batch_id]
     total = batch_counts.unionByName(spark.read.parquet(before[-1])) if before else batch_counts
-    summed = total.groupBy("domain").agg(F.sum("found").alias("found"), F.sum("not_found").alias("not_found"))
+    summed = total.groupBy(*by).agg(*[F.sum(c).alias(c) for c in total.columns if c not in by])
     versioned.write_version(summed, path, properties={"batch": batch_id})
 
 
@@ -147,12 +161,13 @@ def _each_batch_once(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _validated_documents(
-    spark: SparkSession, docs_path: str, lists: DataFrame, root: str, on_records, after_batch=lambda batch_id: None
+    docs: DataFrame, lists: DataFrame, root: str, on_records, after_batch=lambda batch_id: None
 ) -> None:
-    """Stream envelope documents: parsed once, checked, counted and handed to ``on_records``.
+    """Streamed envelope documents: parsed once, checked, counted and handed to ``on_records``.
 
     Running counts are in ``counts`` and documents that were not loaded in ``rejects``.
     """
+    spark = docs.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         path = versioned.write_version(env.parse_envelopes(batch), f"{root}/parsed", properties={"batch": batch_id})
@@ -163,11 +178,17 @@ def _validated_documents(
         on_records(records, batch_id)
         after_batch(batch_id)
 
-    run_batches(file_stream(spark, docs_path), handle, f"{root}/_checkpoint")
+    run_batches(docs, handle, f"{root}/_checkpoint")
 
 
 def stream_to_keyed_table(
-    spark: SparkSession, docs_path: str, lists: DataFrame, root: str, commit_records: int = COMMIT_RECORDS, after_batch=lambda batch_id: None
+    spark: SparkSession,
+    docs_path: str,
+    lists: DataFrame,
+    root: str,
+    commit_records: int = COMMIT_RECORDS,
+    after_batch=lambda batch_id: None,
+    files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Envelopes streamed through validation into the keyed table.
 
@@ -181,8 +202,7 @@ def stream_to_keyed_table(
         versioned.write_version(lists, f"{root}/domains", partition_by=("domain",))
     commits.start(env.envelope_records(spark.createDataFrame([], env.ENVELOPE_SCHEMA)), root)
     _validated_documents(
-        spark,
-        docs_path,
+        file_stream(spark, docs_path, files_per_trigger),
         versioned.read_current(spark, f"{root}/domains"),
         root,
         lambda records, batch_id: commits.upsert_batch(records, root, batch_id, order, commit_records),
@@ -195,7 +215,12 @@ def stream_to_keyed_table(
 
 
 def stream_to_shards(
-    spark: SparkSession, docs_path: str, lists: DataFrame, root: str, after_batch=lambda batch_id: None
+    spark: SparkSession,
+    docs_path: str,
+    lists: DataFrame,
+    root: str,
+    after_batch=lambda batch_id: None,
+    files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Envelopes streamed and validated; the 32-shard table written when input ends.
 
@@ -203,7 +228,8 @@ def stream_to_shards(
     and the documents that were not loaded in ``rejects`` beside the table.  ``seq`` is the input position
     over accepted records in (file_name, position) order.
     """
-    _validated_documents(spark, docs_path, lists, root, lambda records, batch_id: None, after_batch)
+    stream = file_stream(spark, docs_path, files_per_trigger)
+    _validated_documents(stream, lists, root, lambda records, batch_id: None, after_batch)
     staged = env.envelope_records(_each_batch_once(spark, f"{root}/parsed"))
     ordered = ordinal(staged, ["file_name", "position"], out="seq")
     tbl.write_sharded(with_shard(ordered.select(*RECORD_FIELDS, "seq")), f"{root}/table")
@@ -250,16 +276,16 @@ def restart_audit(spark: SparkSession, docs: DataFrame, lists: DataFrame, root:
 
     last = len(spark.read.parquet(feeds["resumed"]).inputFiles()) - 1
     for stream, run in runs.items():
-        run(spark, feeds["once"], lists, f"{root}/once/{stream}")
+        run(spark, feeds["once"], lists, f"{root}/once/{stream}", files_per_trigger=1)
         try:
-            run(spark, feeds["resumed"], lists, f"{root}/resumed/{stream}", after_batch=stop)
+            run(spark, feeds["resumed"], lists, f"{root}/resumed/{stream}", after_batch=stop, files_per_trigger=1)
         except StreamingQueryException as error:
             if Stopped.__name__ not in str(error):
                 raise
     placed.where(F.col("_place") >= first).drop("_place").write.mode("append").parquet(feeds["resumed"])
     parts = []
     for stream, run in runs.items():
-        run(spark, feeds["resumed"], lists, f"{root}/resumed/{stream}")
+        run(spark, feeds["resumed"], lists, f"{root}/resumed/{stream}", files_per_trigger=1)
         both = [f"{root}/{name}/{stream}" for name in ("once", "resumed")]
         tables = {
             "records": [tbl.read_shards(spark, f"{r}/table") for r in both],
