@@ -254,6 +254,14 @@ def _differences(stream: str, stored: str, once: DataFrame, resumed: DataFrame)
     ).select(F.lit(stream).alias("stream"), F.lit(stored).alias("stored"), "*")
 
 
+def _add_to_feed(docs: DataFrame, path: str) -> None:
+    """Add documents to a feed folder as two files, however many tasks they come from.
+
+    The audit streams one file at a time, so more files would only mean more micro-batches.
+    """
+    docs.repartitionByRange(2, "file_name").write.mode("append").parquet(path)
+
+
 def restart_audit(spark: SparkSession, docs: DataFrame, lists: DataFrame, root: str, first: int | None = None) -> DataFrame:
     """Compare every table of an uninterrupted run of both document streams with a stopped one.
 
@@ -267,7 +275,7 @@ def restart_audit(spark: SparkSession, docs: DataFrame, lists: DataFrame, root:
     for name in ("once", "resumed"):
         feeds[name] = f"{root}/feed-{name}"
         head = placed if name == "once" else placed.where(F.col("_place") < first)
-        head.drop("_place").repartitionByRange(2, "file_name").write.parquet(feeds[name])
+        _add_to_feed(head.drop("_place"), feeds[name])
     runs = {"stream_to_keyed_table": stream_to_keyed_table, "stream_to_shards": stream_to_shards}
 
     def stop(batch_id: int) -> None:
@@ -282,7 +290,7 @@ def restart_audit(spark: SparkSession, docs: DataFrame, lists: DataFrame, root:
         except StreamingQueryException as error:
             if Stopped.__name__ not in str(error):
                 raise
-    placed.where(F.col("_place") >= first).drop("_place").write.mode("append").parquet(feeds["resumed"])
+    _add_to_feed(placed.where(F.col("_place") >= first).drop("_place"), feeds["resumed"])
     parts = []
     for stream, run in runs.items():
         run(spark, feeds["resumed"], lists, f"{root}/resumed/{stream}", files_per_trigger=1)

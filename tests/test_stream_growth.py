@@ -42,3 +42,11 @@ def test_running_counts_take_small_files_together_and_replays_once(spark, monkey
         (d, f"{f}{i}"): 18 for d, f in (("Ctry", "country"), ("Ind", "industry")) for i in range(5)
     }
     assert len(versioned.history(spark, f"{root}/counts")) == (4 if batch_bytes == 1 else 1)
+
+
+def test_an_audited_feed_has_two_files_a_part(spark):
+    path = scratch_path(spark, "feed")
+    docs = spark.range(0, 40, 1, 8).select(F.format_string("%03d", "id").alias("file_name"))
+    for _ in range(2):
+        jobs._add_to_feed(docs, path)
+    assert len(spark.read.parquet(path).inputFiles()) == 4
