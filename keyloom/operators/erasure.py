@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.operators.sharding import all_shards, with_shard
-from keyloom.operators.tables import read_shards, write_sharded
+from keyloom.operators.tables import merge_added, read_shards, write_sharded
 from keyloom.session import scratch_path
 from keyloom.sinks import versioned
 
@@ -29,7 +29,7 @@ def erase_keys(spark: SparkSession, root: str, keys: DataFrame) -> tuple[DataFra
 
     The report has shard, records_removed, keys_removed, records_left and keys_left.
     """
-    meta = versioned.current(spark, root)
+    meta = merge_added(spark, root)
     n = int(meta["shards"])
     listed = with_shard(keys.select(F.coalesce("org", F.lit("")).alias("org")).distinct(), n)
     # No more numbers than there are shards.

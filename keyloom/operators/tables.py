@@ -9,11 +9,16 @@ any file is opened.
 Writes route rows with a ``rebalance`` hint on the shard: rows of a shard stay
 together, and adaptive execution splits a shard that is much larger than the rest
 (a hot key) over several tasks instead of one.
+
+A keyed table may also hold ``added`` records: many small commits of one load are written
+together, and each commit only makes its own visible.  Readers merge them with the shards,
+and a later commit writes them into the shards for good.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +74,37 @@ def _folders(rows: DataFrame, root: str, version: str, n: int, keep: dict) -> di
 def read_shards(spark: SparkSession, root: str, shards: Iterable[int] | None = None) -> DataFrame:
     """Rows of the chosen shards (all when None) of the current version.
 
-    Only folders of the chosen shards are listed and read.
+    Only folders of the chosen shards are listed and read, and records added since the shards
+    were written.
     """
     meta = versioned.current(spark, root)
+    stored = _written_shards(spark, meta, shards)
+    if not meta.get("added"):
+        return stored
+    n = int(meta["shards"])
+    added = with_shard(_added(spark, meta), n)
+    if shards is not None:
+        added = added.where(F.col("shard").isin(sorted(set(shards))))
+    both = stored.drop("shard").unionByName(added.drop("shard"))
+    return with_shard(_newest(both, meta["order"]), n).select(stored.columns)
+
+
+def _newest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Of every key the record with the highest ``order`` columns."""
+    rest = [c for c in rows.columns if c not in ("org", *order)]
+    return rows.groupBy("org").agg(F.max(F.struct(*order, *rest)).alias("r")).select("org", "r.*")
+
+
+def _added(spark: SparkSession, meta: dict) -> DataFrame:
+    """Records that commits made visible since the shards were written."""
+    parts = [
+        spark.read.parquet(path).where(F.col("commit").between(first, last)).drop("commit")
+        for path, first, last in meta["added"]
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _written_shards(spark: SparkSession, meta: dict, shards: Iterable[int] | None) -> DataFrame:
     n = int(meta["shards"])
     chosen = sorted(set(range(n) if shards is None else shards))
     bad = [s for s in chosen if not 0 <= s < n]
@@ -87,7 +120,7 @@ def read_shards(spark: SparkSession, root: str, shards: Iterable[int] | None = N
         spark.read.option("basePath", base).parquet(*folders) for base, folders in sorted(by_base.items())
     ]
     if not parts:
-        return read_shards(spark, root, [0]).where(F.lit(False))
+        return _written_shards(spark, meta, [0]).where(F.lit(False))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -167,7 +200,7 @@ def refresh_shards(spark: SparkSession, root: str, load: DataFrame) -> dict:
     The touched shard numbers (at most the shard count) are collected to choose
     what to read and rewrite; untouched shards keep their folders.
     """
-    meta = versioned.current(spark, root)
+    meta = merge_added(spark, root)
     n = int(meta["shards"])
     load = with_shard(load.withColumn("org", F.coalesce(F.col("org"), F.lit(""))), n)
     touched = sorted(r["shard"] for r in load.select("shard").distinct().collect())
@@ -179,8 +212,37 @@ def refresh_shards(spark: SparkSession, root: str, load: DataFrame) -> dict:
     return write_sharded(merged, root, n, keep=keep)
 
 
+def add_commits(
+    spark: SparkSession, root: str, path: str, numbers: Sequence[int], order: Sequence[str], properties: Iterable[dict]
+) -> None:
+    """Make records stored at ``path`` visible in a keyed table, one commit for each of ``numbers``.
+
+    The records have a ``commit`` column; ``numbers`` are consecutive, and each commit has its own
+    ``properties``.  A commit writes one log entry and no data, so its cost does not depend on
+    the size of the table.
+    """
+    meta = versioned.current(spark, root)
+    before = meta.get("added", [])
+    for number, own in zip(numbers, properties):
+        props = {**_properties(meta), **own, "order": list(order), "added": [*before, [path, numbers[0], number]]}
+        versioned.commit(spark, root, path, versioned.new_version_id(), props)
+
+
+def _properties(meta: dict) -> dict:
+    return {name: value for name, value in meta.items() if name not in ("version", "path")}
+
+
+def merge_added(spark: SparkSession, root: str) -> dict:
+    """Write records that were only added into their shards; the current version after that."""
+    meta = versioned.current(spark, root)
+    if not meta.get("added"):
+        return meta
+    kept = {k: v for k, v in _properties(meta).items() if k not in ("shards", "shard_folders", "added", "order")}
+    return upsert_shards(spark, root, _added(spark, meta).limit(0), meta["order"], kept)
+
+
 def upsert_shards(spark: SparkSession, root: str, load: DataFrame, order: Sequence[str], properties: dict | None = None) -> dict:
-    """Merge records into a keyed table, rewriting only the shards that they touch.
+    """Merge records, and those only added before, into a keyed table, rewriting only the shards that they touch.
 
     Of equal keys the record with the highest ``order`` columns stays, whether it was stored or
     is new, so a load that is merged again or late changes nothing.  What the rewritten shards
@@ -188,12 +250,12 @@ def upsert_shards(spark: SparkSession, root: str, load: DataFrame, order: Sequen
     """
     meta = versioned.current(spark, root)
     n = int(meta["shards"])
+    if meta.get("added"):
+        load = _added(spark, meta).unionByName(load)
     # No more numbers than there are shards.
-    touched = {r.shard for r in with_shard(load.select("org").distinct(), n).select("shard").distinct().collect()}
-    stored = read_shards(spark, root, touched)
-    rest = [c for c in stored.columns if c not in ("org", "shard", *order)]
-    both = stored.drop("shard").unionByName(load.select(*order, "org", *rest))
-    newest = both.groupBy("org").agg(F.max(F.struct(*order, *rest)).alias("r")).select("org", "r.*")
+    touched = {r.shard for r in with_shard(load.select("org"), n).select("shard").distinct().collect()}
+    stored = _written_shards(spark, meta, touched).drop("shard")
+    newest = _newest(stored.unionByName(load.select(stored.columns)), order)
     keep = {s: meta["shard_folders"][str(s)] for s in range(n) if s not in touched}
     written = write_sharded(with_shard(newest, n), root, n, order=("org",), keep=keep, properties=properties)
     versioned.remove_folders(spark, {meta["shard_folders"][str(s)] for s in touched})

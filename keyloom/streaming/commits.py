@@ -4,6 +4,11 @@ Micro-batches have the size of the files that arrive, commits do not: records th
 fill a commit wait for the next micro-batch, and for ``flush`` when the input ends.  Every
 commit names its micro-batch and its number in it, so a micro-batch that is delivered again
 after a stop changes nothing.
+
+A micro-batch is written once, with the number of its commit beside every record, and each
+commit makes its records visible.  They are merged into the shards when as many records have
+come as were merged before, so the shards are rewritten a few times only, however long the
+stream is.
 """
 
 from __future__ import annotations
@@ -40,7 +45,8 @@ def _waiting(spark: SparkSession, root: str, batch: int, size: int) -> tuple[Dat
 def upsert_batch(rows: DataFrame, root: str, batch: int, order: Sequence[str], size: int) -> None:
     """Commit a micro-batch, and what waited before it, in groups of ``size`` records by ``order``."""
     spark = rows.sparkSession
-    done = versioned.current(spark, f"{root}/table")["done"]
+    table = versioned.current(spark, f"{root}/table")
+    done = table["done"]
     waited = _waiting(spark, root, batch - 1, size)
     if waited and done != [batch - 1, waited[1]]:
         rows = rows.unionByName(waited[0])
@@ -51,10 +57,19 @@ def upsert_batch(rows: DataFrame, root: str, batch: int, order: Sequence[str], s
     cut = ranked.withColumn("commit", F.floor(F.col("_rank") / size).cast("long")).drop("_rank")
     path = versioned.write_version(cut, f"{root}/batches", properties={"batch": batch})
     stored = spark.read.parquet(path)
-    for number in range(stored.count() // size):
-        if [batch, number] > done:
-            load = stored.where(F.col("commit") == number).drop("commit")
-            tbl.upsert_shards(spark, f"{root}/table", load, order, {"done": [batch, number], "records": size})
+    numbers = [k for k in range(stored.count() // size) if [batch, k] > done]
+    if not numbers:
+        return
+    came = table.get("came", 0)
+    merged = table.get("merged", 0)
+    each = [
+        {"done": [batch, k], "records": size, "came": came + size * i, "merged": merged} for i, k in enumerate(numbers, 1)
+    ]
+    merging = each[-1]["came"] >= 2 * merged
+    tbl.add_commits(spark, f"{root}/table", path, numbers[:-1] if merging else numbers, order, each)
+    if merging:
+        last = stored.where(F.col("commit") == numbers[-1]).drop("commit")
+        tbl.upsert_shards(spark, f"{root}/table", last, order, {**each[-1], "merged": each[-1]["came"]})
 
 
 def flush(spark: SparkSession, root: str, order: Sequence[str], size: int) -> None:
@@ -64,7 +79,9 @@ def flush(spark: SparkSession, root: str, order: Sequence[str], size: int) -> No
         return
     batch = max(v["batch"] for v in batches)
     waiting = _waiting(spark, root, batch, size)
-    if waiting and versioned.current(spark, f"{root}/table")["done"] != [batch, waiting[1]]:
-        tbl.upsert_shards(
-            spark, f"{root}/table", waiting[0], order, {"done": [batch, waiting[1]], "records": waiting[0].count()}
-        )
+    table = versioned.current(spark, f"{root}/table")
+    if waiting and table["done"] != [batch, waiting[1]]:
+        records = waiting[0].count()
+        came = table.get("came", 0) + records
+        properties = {"done": [batch, waiting[1]], "records": records, "came": came, "merged": came}
+        tbl.upsert_shards(spark, f"{root}/table", waiting[0], order, properties)

@@ -44,6 +44,25 @@ def test_running_counts_take_small_files_together_and_replays_once(spark, monkey
     assert len(versioned.history(spark, f"{root}/counts")) == (4 if batch_bytes == 1 else 1)
 
 
+def test_commits_do_not_rewrite_the_shards(spark):
+    root = scratch_path(spark, "commits")
+    table = f"{root}/table"
+    first, second = changes(spark, 0, 100), changes(spark, 100, 135)
+    commits.start(first.limit(0), root)
+    commits.upsert_batch(first, root, 0, ["seq"], 10)
+    assert stored(spark, table) == newest(first)
+    for _ in range(2):  # delivered again, it changes nothing
+        commits.upsert_batch(second, root, 1, ["seq"], 10)
+        assert [v["records"] for v in versioned.history(spark, table)[1:]] == [10] * 13
+        assert stored(spark, table) == newest(changes(spark, 0, 130))
+    assert len(data_folders(spark, table)) == 2
+    by_shard = [stored(spark, table, [s]) for s in range(32)]
+    assert sum(map(len, by_shard)) == 7 and {k: v for some in by_shard for k, v in some.items()} == stored(spark, table)
+    # Other writers see the added records, too.
+    tables.refresh_shards(spark, table, changes(spark, 200, 201))
+    assert stored(spark, table) == {**newest(changes(spark, 0, 130)), "key4": 200}
+
+
 def test_an_audited_feed_has_two_files_a_part(spark):
     path = scratch_path(spark, "feed")
     docs = spark.range(0, 40, 1, 8).select(F.format_string("%03d", "id").alias("file_name"))
