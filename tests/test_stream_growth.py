@@ -63,6 +63,18 @@ def test_commits_do_not_rewrite_the_shards(spark):
     assert stored(spark, table) == {**newest(changes(spark, 0, 130)), "key4": 200}
 
 
+def test_keyed_table_stream_commits_without_rewriting_the_shards(spark):
+    path, root = scratch_path(spark, "docs"), scratch_path(spark, "keyed")
+    # Documents made up for the test: the last of equal keys is in the last file.
+    docs = [(d, f"f{d}", json.dumps({"org": [{"org": f"k{i}", "index": 100 * d + i + 1} for i in range(20)]})) for d in range(6)]
+    spark.createDataFrame(docs, "doc_id long, file_name string, body string").coalesce(1).write.parquet(path)
+    lists = spark.createDataFrame([("Ctry", "", 1)], "domain string, value string, n long")
+    found, _, _ = jobs.stream_to_keyed_table(spark, path, lists, root, commit_records=7)
+    assert {r["org"]: r["index"] for r in found.collect()} == {f"k{i}": 501 + i for i in range(20)}
+    assert [v["records"] for v in versioned.history(spark, f"{root}/table")[1:]] == [7] * 17 + [1]
+    assert len(data_folders(spark, f"{root}/table")) == 3
+
+
 def test_an_audited_feed_has_two_files_a_part(spark):
     path = scratch_path(spark, "feed")
     docs = spark.range(0, 40, 1, 8).select(F.format_string("%03d", "id").alias("file_name"))
