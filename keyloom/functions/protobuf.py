@@ -14,6 +14,8 @@ Arrow-batched helper that parses each payload once.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -214,27 +216,48 @@ def decode_record_col(payload: Column | str) -> Column:
     return _decode_udf(F.col(payload) if isinstance(payload, str) else payload)
 
 
-def split_list(buf: bytes) -> list[bytes]:
-    """Element payloads of an ``OrgList`` message, in order."""
-    out = []
-    for number, wire, value in iter_fields(buf):
-        if number != 1 or wire != 2:
-            raise MalformedMessage("not a record list")
-        out.append(bytes(value))
-    return out
+PIECE_BYTES = 1 << 20
 
 
-def split_map(buf: bytes) -> list[tuple[str, bytes]]:
-    """(key, value payload) entries of an ``OrgMap`` message, in order."""
-    out = []
-    for number, wire, value in iter_fields(buf):
-        if number != 1 or wire != 2:
-            raise MalformedMessage("not a record map")
-        key, payload = "", b""
-        for n2, w2, v2 in iter_fields(bytes(value)):
-            if n2 == 1 and w2 == 2:
-                key = bytes(v2).decode("utf-8")
-            elif n2 == 2 and w2 == 2:
-                payload = bytes(v2)
-        out.append((key, payload))
-    return out
+def iter_entries(read: Callable[[int], bytes]) -> Iterator[bytes]:
+    """The values of field 1 of a list or map message, which ``read`` returns piece by piece.
+
+    No more than one entry and one piece are held at a time, so the message may have any size.
+    """
+    buf, pos, more = b"", 0, True
+
+    def fill(needed: int) -> None:
+        nonlocal buf, pos, more
+        if len(buf) - pos >= needed or not more:
+            return
+        pieces, held = [buf[pos:]], len(buf) - pos
+        while held < needed and more:
+            pieces.append(read(PIECE_BYTES))
+            more = bool(pieces[-1])
+            held += len(pieces[-1])
+        buf, pos = b"".join(pieces), 0
+
+    while True:
+        fill(20)  # a tag and a length at their longest
+        if pos == len(buf):
+            return
+        key, pos = read_varint(buf, pos)
+        if key != (1 << 3 | WIRE_BYTES):
+            raise MalformedMessage("not a record list or map")
+        size, pos = read_varint(buf, pos)
+        fill(size)
+        if pos + size > len(buf):
+            raise MalformedMessage("truncated length-delimited field")
+        yield buf[pos : pos + size]
+        pos += size
+
+
+def map_item(entry: bytes) -> tuple[str, bytes]:
+    """(key, value payload) of an ``OrgMap`` entry."""
+    key, payload = "", b""
+    for number, wire, value in iter_fields(entry):
+        if number == 1 and wire == 2:
+            key = value.decode("utf-8")
+        elif number == 2 and wire == 2:
+            payload = value
+    return key, payload

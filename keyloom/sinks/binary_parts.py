@@ -51,6 +51,12 @@ def _filesystem(path: str):
     return pafs.LocalFileSystem(), path
 
 
+def open_part(path: str):
+    """A part file opened for reading from its start."""
+    fs, own = _filesystem(path)
+    return fs.open_input_stream(own)
+
+
 def _writer(path: str, pattern: str, most_bytes: int | None):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyloom.functions.protobuf import decode_record_col, encode_record, list_element, map_entry, split_list, split_map
+from keyloom.functions.protobuf import decode_record_col, encode_record, iter_entries, list_element, map_entry, map_item
 from keyloom.operators.sharding import with_shard
 from keyloom.schema import INT_FIELDS, RECORD_FIELDS
 from keyloom.sinks import binary_parts
@@ -95,26 +96,23 @@ _ELEMENT_ARROW = pa.schema(
 
 
 def _split_files(batches: Iterator[pa.RecordBatch], as_map: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            name, content = batch.column("path")[row].as_py(), batch.column("content")[row].as_py()
-            entries = split_map(content) if as_map else [(None, p) for p in split_list(content)]
-            for i in range(0, len(entries), ELEMENTS_AT_ONCE):
-                some = entries[i : i + ELEMENTS_AT_ONCE]
-                keys, payloads = zip(*some)
-                cols = [[name] * len(some), range(i, i + len(some)), keys, payloads]
+    for name in (name for batch in batches for name in batch.column("path").to_pylist()):
+        with binary_parts.open_part(name) as part:
+            entries, first = iter_entries(part.read), 0
+            while some := list(islice(entries, ELEMENTS_AT_ONCE)):
+                keys, payloads = zip(*map(map_item, some)) if as_map else ([None] * len(some), some)
+                cols = [[name] * len(some), range(first, first + len(some)), keys, payloads]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(cols, _ELEMENT_ARROW)], schema=_ELEMENT_ARROW
                 )
+                first += len(some)
 
 
 def read_elements(spark: SparkSession, path: str | list[str], as_map: bool = False) -> DataFrame:
     """Of a folder's ``.pro`` files or of listed files, (file_name, element, key, payload) of every list element or map entry.
 
-    A file that is not a valid list or map fails the job.  Each part file is one
-    input row; ``write_list`` and ``write_map`` bound their size.
+    A file that is not a valid list or map fails the job.  Spark lists the files and deals them
+    to tasks, which read them piece by piece, so a file may be larger than a task's memory.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.pro").load(path)
-    return files.select("path", "content").mapInArrow(
-        lambda it: _split_files(it, as_map), ELEMENT_SCHEMA
-    )
+    return files.select("path").mapInArrow(lambda it: _split_files(it, as_map), ELEMENT_SCHEMA)
