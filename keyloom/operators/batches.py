@@ -9,11 +9,12 @@ superseded rows again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyloom.operators.records import latest_by_key
 from keyloom.operators.scan import exclusive_prefix
+from keyloom.schema import RECORD_FIELDS, record_columns
 from keyloom.sinks import versioned
 
 BATCH_SIZE = 10_000
@@ -24,6 +25,22 @@ def arrival_rank(versions: DataFrame, order: str = "seq") -> DataFrame:
     return exclusive_prefix(versions, order, F.lit(1).cast("long"), "sum", "_rank", bucket_width=1 << 16)
 
 
+def ordered_versions(changes: DataFrame) -> DataFrame:
+    """``record_versions`` with ``position``: the 0-based rank of their ``seq``.
+
+    Replays are dropped and places counted within ranges of ``seq``, so whole records are
+    shuffled once, and the ranges before are counted from the ``seq`` column alone.
+    """
+    ranged = changes.select(F.floor(F.col("seq") / (1 << 16)).cast("long").alias("_range"), "seq", *RECORD_FIELDS)
+    once = ranged.repartition("_range").dropDuplicates(["_range", "seq"])
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("seq")) - 1
+    sizes = ranged.select("_range", "seq").distinct().groupBy("_range").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    placed = once.withColumn("_place", place).join(offsets, "_range")
+    return placed.select("seq", *record_columns(), (F.col("_before") + F.col("_place")).alias("position"))
+
+
 def write_batches(versions: DataFrame, root: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Write versions as commits of ``batch_size`` arrivals under ``root/batches``.
 

@@ -11,7 +11,7 @@ from keyloom.operators import lookup as lk
 from keyloom.operators import payloads as pl
 from keyloom.operators import records as rec
 from keyloom.operators import tables as tbl
-from keyloom.operators.scan import ordinal
+from keyloom.operators.scan import numbered_groups, ordinal
 from keyloom.operators.sharding import with_shard
 from keyloom.plans.sql_common import VERSIONS_SQL, fnv_sql
 from keyloom.plans.tables import build_keyed_table
@@ -22,14 +22,12 @@ from keyloom.sources.tables import read_table
 
 
 def _ordered_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    versions = rec.record_versions(read_table(spark, tables_dir, "org_changes"))
-    return batch_ops.arrival_rank(versions).withColumnRenamed("_rank", "position")
+    return batch_ops.ordered_versions(read_table(spark, tables_dir, "org_changes"))
 
 
 def read_list(spark: SparkSession, path: str) -> DataFrame:
     """Elements of a list written in ordered parts, with their list position."""
-    elements = pf.read_elements(spark, path)
-    return ordinal(elements, ["file_name", "element"], out="position")
+    return numbered_groups(pf.read_elements(spark, path), "file_name", "element")
 
 
 def decoded(df: DataFrame) -> DataFrame:

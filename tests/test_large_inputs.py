@@ -3,8 +3,12 @@
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom.functions import protobuf
+from keyloom.operators.batches import ordered_versions
+from keyloom.operators.scan import numbered_groups
+from keyloom.schema import INT_FIELDS, RECORD_FIELDS
 
 
 def test_a_list_is_read_piece_by_piece(monkeypatch):
@@ -23,3 +27,19 @@ def test_a_list_is_read_piece_by_piece(monkeypatch):
     for damaged in (message[:-1], b"\x12\x00", b"\x0a"):
         with pytest.raises(protobuf.MalformedMessage):
             list(protobuf.iter_entries(io.BytesIO(damaged).read))
+
+
+def test_positions_follow_seq_over_distant_ranges(spark):
+    wide = F.when(F.col("id") % 2 == 0, F.col("id") * 100_000).otherwise(F.col("id"))
+    fields = [F.lit(None).cast("int" if f in INT_FIELDS else "string").alias(f) for f in RECORD_FIELDS]
+    changes = spark.range(50).select(wide.alias("seq"), *fields)
+    found = ordered_versions(changes.union(changes)).orderBy("position").collect()
+    assert [r["position"] for r in found] == list(range(50))
+    assert [r["seq"] for r in found] == sorted(i * 100_000 if i % 2 == 0 else i for i in range(50))
+    assert found[0]["org"] == "" and found[0]["index"] == 0
+
+
+def test_rows_of_files_are_numbered_in_file_order(spark):
+    rows = spark.createDataFrame([("b", 0), ("a", 1), ("a", 0), ("c", 0), ("b", 1)], "file string, place int")
+    found = {(r["file"], r["place"]): r["position"] for r in numbered_groups(rows, "file", "place").collect()}
+    assert found == {("a", 0): 0, ("a", 1): 1, ("b", 0): 2, ("b", 1): 3, ("c", 0): 4}
