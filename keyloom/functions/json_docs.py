@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 
@@ -95,29 +96,32 @@ ENVELOPE_ROW = pa.schema(
 )
 
 
+ROWS_AT_ONCE = 5_000
+
+
+def _envelope_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for doc_id, name, body in zip(*(batch.column(c) for c in ("doc_id", "file_name", "body"))):
+            doc_id, name = doc_id.as_py(), name.as_py()
+            fault, records = parse_envelope(body.as_py() or "")
+            if fault:
+                yield (doc_id, name, fault, None, *[None] * len(RECORD_FIELDS))
+            for pos, rec in enumerate(records):
+                yield (doc_id, name, None, pos, *rec.values())
+
+
 def envelope_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """mapInArrow body: documents (doc_id, file_name, body) to element rows.
 
     Good documents give one row per element; a bad document gives one row with
-    ``fault`` set and no position.
+    ``fault`` set and no position.  One document is parsed at a time and rows leave in
+    small batches, so memory does not grow with the number of documents in a batch.
     """
-    for batch in batches:
-        cols = {name: [] for name in ENVELOPE_ROW.names}
-        ids = batch.column("doc_id").to_pylist()
-        names = batch.column("file_name").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        for doc_id, name, body in zip(ids, names, bodies):
-            fault, records = parse_envelope(body if body is not None else "")
-            if fault:
-                records = [None]
-            for pos, rec in enumerate(records):
-                cols["doc_id"].append(doc_id)
-                cols["file_name"].append(name)
-                cols["fault"].append(fault)
-                cols["position"].append(None if fault else pos)
-                for f in RECORD_FIELDS:
-                    cols[f].append(None if rec is None else rec[f])
-        yield pa.RecordBatch.from_pydict(cols, schema=ENVELOPE_ROW)
+    rows = _envelope_rows(batches)
+    while some := list(islice(rows, ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, f.type) for c, f in zip(zip(*some), ENVELOPE_ROW)], schema=ENVELOPE_ROW
+        )
 
 
 LIST_ROW = pa.schema(

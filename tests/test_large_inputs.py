@@ -1,11 +1,13 @@
 """Readers that hold a piece of a large file at a time, and positions without extra shuffles."""
 
 import io
+import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.functions import protobuf
+from keyloom.functions import json_docs, protobuf
 from keyloom.operators.batches import ordered_versions
 from keyloom.operators.scan import numbered_groups
 from keyloom.schema import INT_FIELDS, RECORD_FIELDS
@@ -29,6 +31,17 @@ def test_a_list_is_read_piece_by_piece(monkeypatch):
             list(protobuf.iter_entries(io.BytesIO(damaged).read))
 
 
+def test_envelope_rows_leave_in_small_batches():
+    # Documents made up for the test; the second is damaged on purpose.
+    body = json.dumps({"org": [{"org": f"k{i}", "index": i} for i in range(4_000)]})
+    docs = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "file_name": ["a", "b", "c"], "body": [body, "{", body]})
+    found = list(json_docs.envelope_batches(iter([docs])))
+    assert [b.num_rows for b in found] == [5_000, 3_001]
+    rows = pa.Table.from_batches(found).to_pylist()
+    assert [(r["doc_id"], r["position"], r["fault"]) for r in rows[3_999:4_002]] == [(1, 3_999, None), (2, None, "syntax"), (3, 0, None)]
+    assert rows[-1]["org"] == "k3999" and rows[-1]["index"] == 3_999 and rows[-1]["name"] == ""
+
+
 def test_positions_follow_seq_over_distant_ranges(spark):
     wide = F.when(F.col("id") % 2 == 0, F.col("id") * 100_000).otherwise(F.col("id"))
     fields = [F.lit(None).cast("int" if f in INT_FIELDS else "string").alias(f) for f in RECORD_FIELDS]
