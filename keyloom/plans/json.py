@@ -10,7 +10,7 @@ from keyloom.operators import records as rec
 from keyloom.operators import tables as tbl
 from keyloom.operators import validation as val
 from keyloom.operators.loads import load_ledger
-from keyloom.operators.scan import ordinal
+from keyloom.operators.scan import numbered_groups, ordinal
 from keyloom.operators.sharding import with_shard
 from keyloom.plans.sql_common import VERSIONS_SQL
 from keyloom.schema import RECORD_FIELDS
@@ -64,12 +64,10 @@ def json_to_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records written as envelope files that omit 0 and '' members; read back in order."""
     path = scratch_path(spark, "json_export")
-    versions = rec.record_versions(read_table(spark, tables_dir, "org_changes"))
-    ranked = batch_ops.arrival_rank(versions).withColumnRenamed("_rank", "position")
-    exports.write_envelopes(ranked, path)
+    exports.write_envelopes(batch_ops.ordered_versions(read_table(spark, tables_dir, "org_changes")), path)
     docs = env.read_envelope_files(spark, path)
     back = env.envelope_records(env.parse_envelopes(docs))
-    return ordinal(back, ["file_name", "position"], out="_pos").select(
+    return numbered_groups(back, "file_name", "position", out="_pos").select(
         F.col("_pos").alias("position"), *RECORD_FIELDS
     )
 
