@@ -59,6 +59,12 @@ def attribute_edges(keyed: DataFrame) -> DataFrame:
     return edges.where(F.col("attr").isNotNull()).distinct()
 
 
+def shared_attributes(edges: DataFrame) -> DataFrame:
+    """The edges of attributes that two or more keys have; others link nothing."""
+    shared = edges.groupBy("attr").agg(F.count("*").alias("n")).where("n > 1")
+    return edges.join(shared, "attr", "left_semi").select(edges.columns)
+
+
 def connected_keys(edges: DataFrame) -> DataFrame:
     """(org, cluster): the smallest key of each key's connected component."""
     links = edges.select(F.concat(F.lit("o:"), "org").alias("org"), "attr")
@@ -70,6 +76,6 @@ def connected_keys(edges: DataFrame) -> DataFrame:
 
 def entity_clusters(keyed: DataFrame) -> DataFrame:
     """Keys in components of two or more: org, cluster (smallest key), size."""
-    clusters = connected_keys(attribute_edges(keyed))
+    clusters = connected_keys(shared_attributes(attribute_edges(keyed)))
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return clusters.join(sizes, "cluster").where(F.col("size") >= 2).select("org", "cluster", "size")

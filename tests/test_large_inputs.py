@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions import json_docs, protobuf
 from keyloom.operators.batches import ordered_versions
+from keyloom.operators.entities import entity_clusters, shared_attributes
 from keyloom.operators.scan import numbered_groups
 from keyloom.schema import INT_FIELDS, RECORD_FIELDS
 
@@ -56,3 +57,10 @@ def test_rows_of_files_are_numbered_in_file_order(spark):
     rows = spark.createDataFrame([("b", 0), ("a", 1), ("a", 0), ("c", 0), ("b", 1)], "file string, place int")
     found = {(r["file"], r["place"]): r["position"] for r in numbered_groups(rows, "file", "place").collect()}
     assert found == {("a", 0): 0, ("a", 1): 1, ("b", 0): 2, ("b", 1): 3, ("c", 0): 4}
+
+
+def test_attributes_of_one_key_are_left_out(spark):
+    edges = spark.createDataFrame([("a", "h:x"), ("b", "h:x"), ("a", "k:a"), ("b", "k:b"), ("c", "k:c")], "org string, attr string")
+    assert sorted(map(tuple, shared_attributes(edges).collect())) == [("a", "h:x"), ("b", "h:x")]
+    keyed = spark.createDataFrame([("a", "", "x.com"), ("b", "", "www.x.com/1"), ("c", "", "")], "org string, name string, website string")
+    assert sorted(map(tuple, entity_clusters(keyed).collect())) == [("a", "a", 2), ("b", "a", 2)]
