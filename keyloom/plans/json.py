@@ -85,7 +85,7 @@ def key_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = rec.record_versions(read_table(spark, tables_dir, "org_changes"))
     ranked = batch_ops.arrival_rank(versions.select("seq", "org")).withColumnRenamed("_rank", "position")
     exports.write_key_list(ranked, path)
-    scanned = scan_key_lists(read_lines(spark, path))
+    scanned = scan_key_lists(read_lines(spark, path, returns=True))
     return ordinal(scanned, ["file_name", "position"], out="_pos").select(
         F.col("_pos").alias("position"), "org"
     )

@@ -71,7 +71,7 @@ def prepare_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).count(),
         "proto_list": sum(r["rows"] for r in list_parts),
         "proto_map": sum(r["rows"] for r in map_parts),
-        "key_list": scan_key_lists(read_lines(spark, f"{base}/key_list")).count(),
+        "key_list": scan_key_lists(read_lines(spark, f"{base}/key_list", returns=True)).count(),
         "domain_lists": env.parse_lists(
             spark.read.text(f"{base}/domain_lists", wholetext=True).select(
                 F.lit(0).alias("list_id"), F.col("value").alias("body")
