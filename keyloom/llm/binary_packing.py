@@ -41,8 +41,8 @@ def pack(
     """One row per piece: key, start, length, doc_tokens, bucket, sequence_id, offset, ids.
 
     ``sequence_id`` is unique within one result; write the result before reading it twice.
-    Without ``keep_encoder`` workers free the tokenizer's memory after each task, for jobs
-    that go on with other work.
+    Without ``keep_encoder`` workers take less memory and free the tokenizer's after each task,
+    for jobs that go on with other work.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")

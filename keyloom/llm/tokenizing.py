@@ -27,6 +27,9 @@ from keyloom.llm import worker_memory
 CACHED_WORDS = 500_000
 # Bytes of text taken apart at once; a longer text is taken by itself.
 BYTES_AT_ONCE = 8_000_000
+# The same for jobs that share their workers' memory with other work: 120 MB less a worker, for 5 % more time.
+CACHED_WORDS_SHARED = 200_000
+BYTES_AT_ONCE_SHARED = 4_000_000
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
@@ -121,12 +124,13 @@ def _little_endian(ids: list[int]) -> bytes:
     return a.tobytes()
 
 
-def worker_encoder(definition: str) -> WordEncoder:
+def worker_encoder(definition: str, capacity: int = CACHED_WORDS) -> WordEncoder:
     """The Python worker's encoder for this tokenizer, kept for its later tasks."""
     state = sys.modules.setdefault("keyloom_worker_state", types.ModuleType("keyloom_worker_state"))
     held = getattr(state, "encoder", None)
     if held is None or held[0] != definition:
         state.encoder = held = (definition, WordEncoder(definition))
+    held[1].capacity = capacity
     return held[1]
 
 
@@ -136,13 +140,15 @@ def encoded_rows(
     """(keys, ids) of some rows at a time, from batches of (key, text).
 
     A null text counts as an empty one.  ``end_id`` is appended to each document.  Unless
-    ``keep_encoder``, the worker forgets the encoder and its words when the batches end.
+    ``keep_encoder``, the worker keeps fewer words, takes fewer texts at a time and forgets the
+    encoder when the batches end.
     """
-    encoder = worker_encoder(definition)
+    encoder = worker_encoder(definition, CACHED_WORDS if keep_encoder else CACHED_WORDS_SHARED)
+    at_once = BYTES_AT_ONCE if keep_encoder else BYTES_AT_ONCE_SHARED
     end = _little_endian([end_id]) if end_id is not None else b""
     for batch in batches:
         texts = batch.column(1).fill_null("")
-        block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+        block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // at_once
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if a < b:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyloom.llm import binary_packing, bit_planes
-from keyloom.llm.tokenizing import WordEncoder, tokenizer_definition
+from keyloom.llm.tokenizing import WordEncoder, encoded_rows, tokenizer_definition
 from keyloom.session import scratch_path
 
 FILES = {name: os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")}
@@ -29,6 +29,16 @@ def test_words_give_the_ids_of_whole_texts(name, texts):
         assert ids == whole(name, text)[:-1].tobytes()
 
 
+def test_jobs_that_share_workers_take_less_text_at_a_time():
+    texts = pa.array(["word " * 300_000] * 6)
+    batch = pa.record_batch([pa.array(range(6)), texts], names=["key", "text"])
+    definition = tokenizer_definition(FILES["word_bpe_49k.json"])
+    alone, shared = ([ids for _, ids in encoded_rows([batch], definition, 2, keep)] for keep in (True, False))
+    assert max(map(len, alone)) == 5
+    assert max(map(len, shared)) <= 3
+    assert sum(alone, []) == sum(shared, [])
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_written_ids_come_back(spark, bits):
     docs = spark.createDataFrame(ROWS, "doc_id long, text string").selectExpr("*", "1 as part", "2 as ids")
