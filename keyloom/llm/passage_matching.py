@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.llm import worker_memory
+
 EDIT_RATE = 0.06
 LEAST_CHARACTERS = 30
 BLOCK_CHARACTERS = 4_000_000
@@ -144,15 +146,12 @@ def matching_udf(items, edit_rate: float):
 
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(items.value, edit_rate)
-        for batch in batches:
-            out = []
-            for i in range(0, len(batch), ROWS_AT_ONCE):
-                out += [
-                    [{"item_id": k, "distance": d, "certain": c} for k, d, c in matcher.match(t)]
-                    for t in batch.slice(i, ROWS_AT_ONCE).to_pylist()
-                ]
-            fields = [("item_id", pa.int64()), ("distance", pa.int32()), ("certain", pa.bool_())]
-            yield pa.array(out, pa.list_(pa.struct(fields)))
+        kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("certain", pa.bool_())]))
+
+        def matches(texts: list[str | None]) -> pa.Array:
+            return pa.array([[dict(zip(("item_id", "distance", "certain"), m)) for m in matcher.match(t)] for t in texts], kind)
+
+        yield from worker_memory.in_parts(batches, ROWS_AT_ONCE, matches)
 
     match.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(match, MATCHES)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.llm import worker_memory
 from keyloom.session import scratch_path
 
 MOST_LABELLED = 20_000
@@ -70,14 +71,13 @@ class SeverityModel:
         """struct(expected, toxic): expected grade, and the chance of any grade above 0."""
         model = self
 
+        def scores(texts: list[str | None]) -> pa.Array:
+            above = [model.score(t) for t in texts]
+            out = [{"expected": float(sum(a)), "toxic": float(a[0])} for a in above]
+            return pa.array(out, pa.struct([("expected", pa.float64()), ("toxic", pa.float64())]))
+
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                out = []
-                for i in range(0, len(batch), ROWS_AT_ONCE):
-                    for t in batch.slice(i, ROWS_AT_ONCE).to_pylist():
-                        above = model.score(t)
-                        out.append({"expected": float(sum(above)), "toxic": float(above[0])})
-                yield pa.array(out, pa.struct([("expected", pa.float64()), ("toxic", pa.float64())]))
+            return worker_memory.in_parts(batches, ROWS_AT_ONCE, scores)
 
         score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
         return F.arrow_udf(score, "struct<expected:double,toxic:double>")(F.col(text))
