@@ -3,6 +3,7 @@ import random
 import numpy as np
 
 from keyloom.llm import near_duplicates as nd
+from keyloom.session import scratch_path
 
 
 def runs(text: str) -> bytes:
@@ -112,6 +113,29 @@ def test_one_pair_links_two_large_families(spark):
     assert sorted((r.class_id, r.class_size) for r in groups) == [(trial, 122) for trial in range(12)]
 
 
+def test_variants_below_the_threshold_do_not_all_meet(spark):
+    """Made-up variants of one text: 40 close to it and 40 just too far from it, one of which has a near copy."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghij", k=7))
+    base = [word() for _ in range(150)]
+
+    def variant(places):
+        return " ".join(word() if i in places else w for i, w in enumerate(base))
+
+    texts = [variant({rng.randrange(5, 145)}) for _ in range(40)]
+    texts += [variant({k + rng.randrange(5) for k in (10, 40, 70, 100)}) for _ in range(40)]
+    texts.append(texts[-1] + " " + word())
+    sides = [0] * 40 + list(range(1, 42))
+    rows = [(nd.digest_of(nd.words_of(t)), side, runs(t)) for t, side in zip(texts, sides)]
+    similar = {
+        frozenset((a[0], b[0])) for a in rows for b in rows if a[1] < b[1] and nd.probability_jaccard(a[2], b[2]) >= 0.8
+    }
+    nodes = spark.createDataFrame(rows, "digest binary, component long, runs binary")
+    found = nd.rare_run_pairs(nodes, scratch_path(spark, "rare-runs"), 0.8).collect()
+    assert len(similar) == 1 and similar <= {frozenset((bytes(r.a), bytes(r.b))) for r in found}
+    assert len(found) < 40
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert nd.classes(docs).count() == 0 and nd.keep_one(docs).count() == 0
