@@ -27,6 +27,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,7 @@ ADDED = 0.5
 END = b" "
 WORDS_AT_ONCE = 400_000
 PAIRS_AT_ONCE = 2_000_000
+NEIGHBOURS_AT_ONCE = 500_000
 ROWS_AT_ONCE = 500
 
 
@@ -101,40 +103,72 @@ class Units:
         return unit
 
 
-def count_pairs(texts: DataFrame, units, end_unit: int, size: int) -> DataFrame:
-    """(u, v, n): how often unit v follows unit u; a text follows an end."""
+def count_neighbours(texts: DataFrame, units, end_unit: int, size: int) -> DataFrame:
+    """(side, unit, others, times): how often others follow a unit (side 0) or come before it (side 1).
+
+    A text follows an end.  ``others`` and ``times`` are 32-bit numbers in one binary value each, so that
+    Spark moves a unit's neighbours as one row.  A unit has a row for each part of the texts.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         waiting = 0
 
-        def flush() -> pa.RecordBatch:
+        def flush() -> Iterator[pa.RecordBatch]:
             pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs // size), pa.array(pairs % size), pa.array(n)], names=["u", "v", "n"])
+            u, v = np.divmod(pairs, size)
+            yield _packed(0, u, v, n)
+            order = np.argsort(v, kind="stable")
+            yield _packed(1, v[order], u[order], n[order])
 
         for text in _texts(batches):
             unit = units.value.of(tokens(text))
             held.append(np.concatenate(([end_unit], unit[:-1])) * size + unit)
             waiting += len(unit)
             if waiting >= PAIRS_AT_ONCE:
-                yield flush()
+                yield from flush()
                 held, waiting = [], 0
         if held:
-            yield flush()
+            yield from flush()
+
+    return texts.mapInArrow(count, "side int, unit long, others binary, times binary")
 
-    return texts.mapInArrow(count, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n"))
 
+def _packed(side: int, unit: np.ndarray, other: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of equal units."""
+    starts = np.flatnonzero(np.diff(unit, prepend=-1))
+    offsets = pa.py_buffer((np.append(starts, len(unit)) * 4).astype(np.int32))
+    values = (pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(x.astype(np.int32))]) for x in (other, n))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(starts), side, dtype=np.int32)), pa.array(unit[starts]), *values], names=["side", "unit", "others", "times"]
+    )
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(unit, other, n) of about ``NEIGHBOURS_AT_ONCE`` entries at a time, from batches of (unit, others, times)."""
+    for batch in batches:
+        lengths = pc.binary_length(batch.column(1)).to_numpy() // 4
+        block = np.cumsum(lengths, dtype=np.int64) // NEIGHBOURS_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if a < b:
+                other, n = (np.frombuffer(b"".join(batch.column(i)[a:b].to_pylist()), dtype=np.int32) for i in (1, 2))
+                yield np.repeat(batch.column(0)[a:b].to_numpy(), lengths[a:b]), other, n
 
-def regrouped(pairs: DataFrame, group: np.ndarray) -> DataFrame:
-    """(u, v, n) with each unit replaced by its group."""
-    shipped = pairs.sparkSession.sparkContext.broadcast(group)
+
+def regrouped(neighbours: DataFrame, group: np.ndarray) -> DataFrame:
+    """(u, v, n): how often group v follows group u."""
+    shipped = neighbours.sparkSession.sparkContext.broadcast(group)
+    groups = int(group.max()) + 1
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            u, v = (pa.array(shipped.value[batch.column(i).to_numpy()]) for i in range(2))
-            yield pa.RecordBatch.from_arrays([u, v, batch.column(2)], names=["u", "v", "n"])
+        for unit, other, n in _unpacked(batches):
+            pairs, at = np.unique(shipped.value[unit] * groups + shipped.value[other], return_inverse=True)
+            sums = np.bincount(at, n).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs // groups), pa.array(pairs % groups), pa.array(sums)], names=["u", "v", "n"])
 
-    return pairs.select("u", "v", "n").mapInArrow(replace, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n"))
+    following = neighbours.where("side = 0").select("unit", "others", "times")
+    return following.mapInArrow(replace, "u long, v long, n long").groupBy("u", "v").agg(F.sum("n").alias("n"))
 
 
 def _x_log_x(x: np.ndarray) -> np.ndarray:
@@ -198,74 +232,67 @@ def exchange(pairs: DataFrame, size: int, classes: int) -> np.ndarray:
     return of
 
 
-def class_pairs(pairs: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
+def class_pairs(neighbours: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
     """How often each class follows each class."""
-    shipped = pairs.sparkSession.sparkContext.broadcast(of)
+    shipped = neighbours.sparkSession.sparkContext.broadcast(of)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(classes * classes, dtype=np.int64)
-        for batch in batches:
-            u, v, n = (c.to_numpy() for c in batch.columns)
-            np.add.at(total, shipped.value[u] * classes + shipped.value[v], n)
+        for unit, other, n in _unpacked(batches):
+            total += np.bincount(shipped.value[unit] * classes + shipped.value[other], n, len(total)).astype(np.int64)
         there = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], names=["at", "n"])
 
-    sums = pairs.select("u", "v", "n").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    following = neighbours.where("side = 0").select("unit", "others", "times")
+    sums = following.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(classes * classes)
     total[sums["at"].to_numpy()] = sums["n"].to_numpy()
     return total.reshape(classes, classes)
 
 
-def choices(pairs: DataFrame, of: np.ndarray, between: np.ndarray) -> np.ndarray:
+def choices(neighbours: DataFrame, of: np.ndarray, between: np.ndarray) -> np.ndarray:
     """The class that suits each unit best while all others stay, from the classes around it."""
     classes = len(between)
-    shipped = pairs.sparkSession.sparkContext.broadcast(of)
+    shipped = neighbours.sparkSession.sparkContext.broadcast(of)
     follows, size = np.log(between + ADDED), np.log(between.sum(axis=0) + ADDED * classes)
 
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, times, waiting = [], [], 0
-
-        def flush() -> pa.RecordBatch:
-            there, at = np.unique(np.concatenate(places), return_inverse=True)
-            unit, place = np.divmod(there, 2 * classes)
-            sums = np.bincount(at, np.concatenate(times)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(unit), pa.array(place), pa.array(sums)], names=["unit", "place", "n"])
+    def around(side: int):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for unit, other, n in _unpacked(batches):
+                # Rows are stored in the order of their units, so few units are here at once.
+                there = unit[np.flatnonzero(np.diff(unit, prepend=-1))]
+                row = np.cumsum(np.diff(unit, prepend=unit[0]) != 0)
+                sums = np.bincount(row * classes + shipped.value[other], n, len(there) * classes).astype(np.int64)
+                rows = pa.array(map(bytes, sums.reshape(-1, classes)), pa.binary(), size=len(there))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(there), side, np.int32)), pa.array(there), rows], names=["side", "unit", "sums"])
 
-        for batch in batches:
-            u, v, n = (c.to_numpy() for c in batch.columns)
-            places += [u * 2 * classes + shipped.value[v], (v * 2 + 1) * classes + shipped.value[u]]
-            times += [n, n]
-            waiting += 2 * len(n)
-            if waiting >= PAIRS_AT_ONCE:
-                yield flush()
-                places, times, waiting = [], [], 0
-        if places:
-            yield flush()
+        own = neighbours.where(F.col("side") == side).select("unit", "others", "times")
+        return own.mapInArrow(count, "side int, unit long, sums binary")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight = np.concatenate((follows.T, follows)) - size
         for batch in batches:
             lists = batch.column(1)
             row = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-            place, n = (c.to_numpy() for c in lists.flatten().flatten())
-            table = np.zeros((batch.num_rows, 2 * classes))
-            table[row, place] = n
-            best = (table @ weight).argmax(axis=1)
+            side, parts = lists.flatten().flatten()
+            table = np.zeros((batch.num_rows, 2, classes))
+            np.add.at(table, (row, side.to_numpy()), np.frombuffer(b"".join(parts.to_pylist()), dtype=np.int64).reshape(-1, classes))
+            best = (table.reshape(batch.num_rows, -1) @ weight).argmax(axis=1)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(best)], names=["unit", "c"])
 
-    sums = pairs.select("u", "v", "n").mapInArrow(around, "unit long, place long, n long").groupBy("unit", "place").agg(F.sum("n").alias("n"))
-    chosen = sums.groupBy("unit").agg(F.collect_list(F.struct("place", "n")).alias("sums")).mapInArrow(choose, "unit long, c long").toArrow()
+    sums = around(0).union(around(1)).groupBy("unit").agg(F.collect_list(F.struct("side", "sums")).alias("sums"))
+    chosen = sums.mapInArrow(choose, "unit long, c long").toArrow()
     new = of.copy()
     new[chosen["unit"].to_numpy()] = chosen["c"].to_numpy()
     return new
 
 
-def settle(pairs: DataFrame, of: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
+def settle(neighbours: DataFrame, of: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
     """(class of each unit, counts of class pairs) after joined rounds that raise the likelihood."""
-    between = class_pairs(pairs, of, classes)
+    between = class_pairs(neighbours, of, classes)
     while True:
-        new = choices(pairs, of, between)
-        found = class_pairs(pairs, new, classes)
+        new = choices(neighbours, of, between)
+        found = class_pairs(neighbours, new, classes)
         rise = likelihood(found) - likelihood(between)
         if rise > 0:
             of, between = new, found
@@ -296,14 +323,17 @@ def fit(texts: DataFrame, classes: int = CLASSES) -> ClassModel:
     units = Units(words)
     endings = np.array([ending(w) for w, _ in words], dtype=np.int64)
 
-    count_pairs(texts, spark.sparkContext.broadcast(units), int(units.of([END])[0]), units.size).write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
+    found = count_neighbours(texts, spark.sparkContext.broadcast(units), int(units.of([END])[0]), units.size)
+    # A unit's rows lie together, so that each round of choices adds them up where they are read.
+    together = found.repartition("side", "unit").sortWithinPartitions("side", "unit")
+    together.write.partitionBy("side").parquet(f"{path}/neighbours")
+    neighbours = spark.read.schema(found.schema).parquet(f"{path}/neighbours")
     # Known words are in the order of their counts, so those that choose first come first.
     first = int((units.counts >= UNIT_SHARE * row.total).sum())
     coarse = np.concatenate((np.arange(first), first + endings[first:], first + np.arange(ENDINGS)))
-    regrouped(pairs, coarse).write.parquet(f"{path}/first-pairs")
+    regrouped(neighbours, coarse).write.parquet(f"{path}/first-pairs")
     of = exchange(spark.read.parquet(f"{path}/first-pairs"), first + ENDINGS, classes)[coarse]
-    of, between = settle(pairs, of, classes)
+    of, between = settle(neighbours, of, classes)
 
     step = np.log10((between + ADDED) / (between.sum(axis=1, keepdims=True) + ADDED * classes))
     # Tokens and different words of each class: all words by ending, less the known ones, which have their own.

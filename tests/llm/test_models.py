@@ -3,6 +3,8 @@
 from collections import Counter
 from math import isclose, log10
 
+import numpy as np
+
 import corpus_pipeline
 from keyloom.llm import class_ngrams, queries
 
@@ -45,6 +47,19 @@ def test_class_score_equals_its_formula(spark, monkeypatch):
     assert sum(len({group[w.encode()] for w in k}) for k in kinds) == len({group[w.encode()] for k in kinds for w in k})
 
 
+def test_neighbours_of_a_word_are_one_row(spark):
+    texts = ["red cat sat red cat", "cat sat", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    words = [class_ngrams.END, b"red", b"cat", b"sat"]
+    units = class_ngrams.Units([(w, 1) for w in words])
+    rows = class_ngrams.count_neighbours(docs, spark.sparkContext.broadcast(units), 0, units.size).collect()
+    assert len(rows) == len({(r.side, r.unit) for r in rows}) == 8
+    number = lambda x: np.frombuffer(x, dtype=np.int32).tolist()
+    found = {(r.side, r.unit, o): n for r in rows for o, n in zip(number(r.others), number(r.times))}
+    follow = Counter((words.index(a), words.index(b)) for t in map(class_ngrams.tokens, texts) for a, b in zip([class_ngrams.END, *t], t))
+    assert found == {(0, a, b): n for (a, b), n in follow.items()} | {(1, b, a): n for (a, b), n in follow.items()}
+
+
 def test_class_model_of_no_text(spark):
     docs = spark.createDataFrame([(1, "red cat"), (2, None)], "doc_id long, text string")
     model = class_ngrams.fit(docs.select("text").limit(0), classes=4)
